@@ -213,3 +213,25 @@ def point_in_ring(px: Column, py: Column, ring: Column) -> Column:
     odd = F.aggregate(idx, F.lit(False), lambda acc, i: acc != F.coalesce(crosses(i), F.lit(False)))
     edge = F.exists(idx, lambda i: F.coalesce(on_edge(i), F.lit(False)))
     return F.when(n >= 4, edge | odd).otherwise(F.lit(False))
+
+
+SIMPLIFIED_STRUCT = T.StructType([
+    T.StructField("polygons", POLYGONS),
+    T.StructField("points", T.IntegerType()),
+])
+
+
+def simplified(polygons: Column, tolerance: float = 0.01, preserve: bool = False) -> Column:
+    """Struct(polygons, points) of the outline simplified by Douglas-Peucker.
+
+    With ``preserve`` every ring is kept with at least four vertices and no
+    shortcut may cross another ring segment of the same geometry.
+    """
+    from geoweave.functions import simplify as S
+    tol = float(tolerance)
+
+    @F.arrow_udf(SIMPLIFIED_STRUCT)
+    def _simplify(p: pa.Array) -> pa.Array:
+        return S.simplify_array(p, tol, preserve)
+
+    return _simplify(polygons)
