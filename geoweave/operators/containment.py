@@ -30,24 +30,25 @@ BASE_BAND = 256.0  # degrees, height of level 0
 MAX_LEVEL = 40
 
 
-def area_edges(areas: DataFrame, margin: float = 0.0) -> DataFrame:
-    """One row per edge: (area_row, part, x1, y1, x2, y2) plus the area bounds.
+def area_edges(areas: DataFrame) -> DataFrame:
+    """One row per edge: (area_row, part, x1, y1, x2, y2, m) plus the grown bounds.
 
-    ``areas`` needs area_row, polygons, xmin, ymin, xmax, ymax.
+    ``areas`` needs area_row, margin, polygons, xmin, ymin, xmax, ymax.
     """
+    cols = ["area_row", "margin", "xmin", "ymin", "xmax", "ymax"]
     parts = areas.where(F.col("polygons").isNotNull()).select(
-        "area_row", "xmin", "ymin", "xmax", "ymax",
-        F.posexplode("polygons").alias("part", "rings"))
-    rings = parts.select("area_row", "xmin", "ymin", "xmax", "ymax", "part", F.explode("rings").alias("ring"))
+        *cols, F.posexplode("polygons").alias("part", "rings"))
+    rings = parts.select(*cols, "part", F.explode("rings").alias("ring"))
     n = F.size("ring")
     edge = F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.struct(
         F.element_at("ring", i + 1)["x"].alias("x1"), F.element_at("ring", i + 1)["y"].alias("y1"),
         F.element_at("ring", i + 2)["x"].alias("x2"), F.element_at("ring", i + 2)["y"].alias("y2")))
+    m = F.col("margin")
     edges = (rings.where(n >= 2)
-             .select("area_row", "xmin", "ymin", "xmax", "ymax", "part", F.explode(edge).alias("e"))
-             .select("area_row", "part", "e.*",
-                     (F.col("xmin") - margin).alias("bx0"), (F.col("xmax") + margin).alias("bx1"),
-                     (F.col("ymin") - margin).alias("by0"), (F.col("ymax") + margin).alias("by1")))
+             .select(*cols, "part", F.explode(edge).alias("e"))
+             .select("area_row", "part", "e.*", m.alias("m"),
+                     (F.col("xmin") - m).alias("bx0"), (F.col("xmax") + m).alias("bx1"),
+                     (F.col("ymin") - m).alias("by0"), (F.col("ymax") + m).alias("by1")))
     return edges
 
 
@@ -65,12 +66,12 @@ def _band_height(level: F.Column) -> F.Column:
     return F.lit(BASE_BAND) / F.pow(F.lit(2.0), level)
 
 
-def edge_bands(edges: DataFrame, levels: DataFrame, margin: float = 0.0) -> DataFrame:
-    """Each edge once per band it (grown by the margin) touches."""
+def edge_bands(edges: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each edge once per band it (grown by its margin) touches."""
     e = edges.join(levels, "area_row")
     h = _band_height(F.col("level"))
-    lo = F.floor((F.least("y1", "y2") - margin) / h).cast("long")
-    hi = F.floor((F.greatest("y1", "y2") + margin) / h).cast("long")
+    lo = F.floor((F.least("y1", "y2") - F.col("m")) / h).cast("long")
+    hi = F.floor((F.greatest("y1", "y2") + F.col("m")) / h).cast("long")
     return e.withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
@@ -81,26 +82,30 @@ def point_bands(points: DataFrame, levels_in_use: list[int]) -> DataFrame:
     return p.withColumn("band", F.floor(F.col("lat") / _band_height(F.col("level"))).cast("long"))
 
 
-def covered_pairs(points: DataFrame, areas: DataFrame, margin: float = 0.0) -> DataFrame:
+def covered_pairs(points: DataFrame, areas: DataFrame, margin: float | None = 0.0) -> DataFrame:
     """(place_row, area_row) for every point covered by an area outline.
 
     ``points``: place_row, lon, lat (non-null).  ``areas``: area_row,
-    polygons and bounds.  With a margin, points within that planar distance
-    of an edge are covered too.
+    polygons and bounds, and optionally a per-row ``margin`` column (else
+    ``margin``).  Points within an area's margin of one of its edges are
+    covered too.
     """
-    edges = area_edges(areas, margin)
+    buffered = "margin" in areas.columns or bool(margin)
+    if "margin" not in areas.columns:
+        areas = areas.withColumn("margin", F.lit(float(margin or 0.0)))
+    edges = area_edges(areas)
     levels = band_levels(edges)
     # Band levels are small integers between 0 and MAX_LEVEL.
     in_use = sorted(r[0] for r in levels.select("level").distinct().collect())
     if not in_use:
         return points.sparkSession.createDataFrame([], "place_row long, area_row long")
-    eb = edge_bands(edges, levels, margin)
+    eb = edge_bands(edges, levels)
     pb = point_bands(points.select("place_row", "lon", "lat"), in_use)
     px, py = F.col("lon"), F.col("lat")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     j = pb.join(eb, ["level", "band"]).where(
         (px >= F.col("bx0")) & (px <= F.col("bx1")) & (py >= F.col("by0")) & (py <= F.col("by1"))
-        & (F.greatest(x1, x2) >= px - margin))
+        & (F.greatest(x1, x2) >= px - F.col("m")))
     straddle = (y1 > py) != (y2 > py)
     xint = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
     crossing = F.when(straddle & (px < xint), 1).otherwise(0)
@@ -108,16 +113,16 @@ def covered_pairs(points: DataFrame, areas: DataFrame, margin: float = 0.0) -> D
     on_edge = ((cross == 0) & (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2))
                & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2)))
     flags = [F.sum(crossing).alias("crossings"), F.max(on_edge.cast("int")).alias("on_edge")]
-    if margin > 0:
+    if buffered:
         dx, dy = x2 - x1, y2 - y1
         len2 = dx * dx + dy * dy
         t = F.when(len2 > 0, F.least(F.greatest(((px - x1) * dx + (py - y1) * dy) / len2, F.lit(0.0)),
                                      F.lit(1.0))).otherwise(F.lit(0.0))
         d2 = (px - x1 - t * dx) * (px - x1 - t * dx) + (py - y1 - t * dy) * (py - y1 - t * dy)
-        flags.append(F.max((d2 <= margin * margin).cast("int")).alias("near"))
+        flags.append(F.max(((F.col("m") > 0) & (d2 <= F.col("m") * F.col("m"))).cast("int")).alias("near"))
     per_part = j.groupBy("place_row", "area_row", "part").agg(*flags)
     hit = (F.col("crossings") % 2 == 1) | (F.col("on_edge") == 1)
-    if margin > 0:
+    if buffered:
         hit = hit | (F.col("near") == 1)
     return per_part.where(hit).select("place_row", "area_row").distinct()
 

@@ -61,3 +61,32 @@ def buffered(areas: DataFrame, margin: float = MARGIN) -> DataFrame:
         "xmin": F.col("xmin") - margin, "ymin": F.col("ymin") - margin,
         "xmax": F.col("xmax") + margin, "ymax": F.col("ymax") + margin,
     })
+
+
+def outline_shapes(areas: DataFrame, outlines=OUTLINES) -> DataFrame:
+    """All requested outlines of the areas, one row per (area, outline).
+
+    Each simplification runs once per area even when two outlines share it
+    (preserved and preserved_buffered).  ``shape_row`` keys the row for the
+    containment join; ``margin`` is the outline's buffer distance.
+    """
+    cols = ["area_row", "outline", "margin", "polygons", "xmin", "ymin", "xmax", "ymax"]
+    base = areas.where(F.col("polygons").isNotNull())
+    frames = []
+    if "exact" in outlines:
+        frames.append(base.withColumns({"outline": F.lit("exact"), "margin": F.lit(0.0)}).select(*cols))
+    if "simplified_buffered" in outlines:
+        frames.append(simplify_outlines(base, TOLERANCE, preserve=False)
+                      .withColumns({"outline": F.lit("simplified_buffered"), "margin": F.lit(MARGIN)})
+                      .select(*cols))
+    kinds = [(o, m) for o, m in (("preserved", 0.0), ("preserved_buffered", MARGIN)) if o in outlines]
+    if kinds:
+        tags = F.array(*[F.struct(F.lit(o).alias("outline"), F.lit(m).alias("margin")) for o, m in kinds])
+        frames.append(simplify_outlines(base, TOLERANCE, preserve=True)
+                      .withColumn("_t", F.explode(tags))
+                      .select("area_row", "_t.outline", "_t.margin", "polygons", "xmin", "ymin", "xmax", "ymax"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    index = F.array_position(F.array(*[F.lit(o) for o in OUTLINES]), F.col("outline"))
+    return out.withColumn("shape_row", F.col("area_row") * len(OUTLINES) + index - 1)

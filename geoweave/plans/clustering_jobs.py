@@ -149,7 +149,7 @@ def boundary_mismatches(spark, root, threshold: int = DEFAULT_THRESHOLD, k: int
 def materialize_clusters(spark, root, threshold: int = DEFAULT_THRESHOLD, store: str | None = None):
     """Store the clusters for one threshold (replacing only that threshold) and read them back."""
     clusters = adaptive_clusters(spark, root, threshold)
-    path = writers.cluster_table_path(spark, store)
+    path = writers.cluster_table_path(spark, store, root)
     writers.replace_threshold(clusters.withColumn("threshold", F.lit(int(threshold))), path)
     return writers.read_threshold(spark, path, threshold)
 
@@ -158,7 +158,7 @@ def threshold_sweep(spark, root, store: str | None = None):
     """Clusters at every configured threshold in one job, stored per threshold."""
     thresholds = tables.read_table(spark, root, tables.CLUSTER_THRESHOLD)
     sweep = K.sweep_clusters(pyramid(spark, root), thresholds)
-    path = writers.cluster_table_path(spark, store)
+    path = writers.cluster_table_path(spark, store, root)
     writers.replace_thresholds(sweep, path)
     return writers.read_all_thresholds(spark, path, thresholds)
 
@@ -169,7 +169,7 @@ def clustering_summary(spark, root, store: str | None = None):
     clusters = threshold_sweep(spark, root, store)
     by = ["threshold"]
     spark_t = thresholds.select(F.col("threshold").cast("int")).distinct()
-    reports = writers.report_path(spark, store)
+    reports = writers.report_path(spark, store, root)
     K.stats_by_resolution(clusters, by).write.mode("overwrite").parquet(reports + "/by_resolution")
     K.stats_by_decile(clusters, by).write.mode("overwrite").parquet(reports + "/by_decile")
     totals = K.stats_totals(clusters, by)
@@ -199,6 +199,6 @@ def threshold_cases(spark, root, store: str | None = None):
     from pyspark.sql import Window
     numbered = t.select(F.row_number().over(Window.orderBy("threshold")).cast("int").alias("id"),
                         F.col("threshold").cast("int"))
-    path = writers.case_file_path(spark, store, "threshold_cases")
+    path = writers.case_file_path(spark, store, "threshold_cases", root)
     writers.write_cases(numbered, path)
     return writers.read_cases(spark, path, "id int, threshold int")

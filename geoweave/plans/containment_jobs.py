@@ -12,7 +12,7 @@ from geoweave.operators import outlines as O
 from geoweave.plans.base import latest_divisions, latest_places
 from geoweave.sources import tables, writers
 
-CASE_BUCKETS = 8
+CASE_BUCKETS = 4
 
 
 def place_points(spark: SparkSession, root: str) -> DataFrame:
@@ -41,12 +41,23 @@ def _flat_with_row(raw: DataFrame) -> DataFrame:
 
 
 def _pairs(spark, root, outline: str = "exact", areas: DataFrame | None = None) -> DataFrame:
+    return _outline_pairs(spark, root, (outline,), areas)
+
+
+def _outline_pairs(spark, root, outlines, areas: DataFrame | None = None) -> DataFrame:
+    """(place_row, place_id, area_row, division_id, outline) covered pairs for
+    several outlines at once: one band join over all outline shapes."""
     places = place_points(spark, root)
     areas = area_rows(spark, root) if areas is None else areas
-    shaped, margin = O.outline_areas(areas.where(F.col("polygons").isNotNull()), outline)
-    covered = CT.covered_pairs(places, shaped, margin)
-    return (covered.join(places.select("place_row", F.col("id").alias("place_id")), "place_row")
-            .join(areas.select("area_row", F.col("id").alias("division_id")), "area_row"))
+    shapes = O.outline_shapes(areas, outlines)
+    keyed = shapes.select(F.col("shape_row").alias("area_row"), "margin", "polygons",
+                          "xmin", "ymin", "xmax", "ymax")
+    covered = CT.covered_pairs(places, keyed).withColumnRenamed("area_row", "shape_row")
+    tags = shapes.select("shape_row", "area_row", "outline")
+    return (covered.join(tags, "shape_row")
+            .join(places.select("place_row", F.col("id").alias("place_id")), "place_row")
+            .join(areas.select("area_row", F.col("id").alias("division_id")), "area_row")
+            .drop("shape_row"))
 
 
 def places_in_divisions(spark: SparkSession, root: str) -> DataFrame:
@@ -76,27 +87,23 @@ def bbox_candidates(spark: SparkSession, root: str) -> DataFrame:
             .select("place_id", "division_id"))
 
 
-def _counts_by_id(spark, root, outline: str, areas: DataFrame) -> DataFrame:
-    """(id, place_count): place rows covered by any area row of each id."""
-    pairs = _pairs(spark, root, outline, areas)
-    counted = pairs.groupBy(F.col("division_id").alias("id")).agg(
+def _counts_by_id(spark, root, outlines, areas: DataFrame) -> DataFrame:
+    """(id, outline, place_count): place rows covered by any area row of each id."""
+    pairs = _outline_pairs(spark, root, outlines, areas)
+    counted = pairs.groupBy(F.col("division_id").alias("id"), "outline").agg(
         F.countDistinct("place_row").alias("place_count"))
     ids = areas.where(F.col("id").isNotNull()).select("id").distinct()
-    return ids.join(counted, "id", "left").select(
-        "id", F.coalesce("place_count", F.lit(0)).cast("long").alias("place_count"))
+    grid = ids.withColumn("outline", F.explode(F.array(*[F.lit(o) for o in outlines])))
+    return grid.join(counted, ["id", "outline"], "left").select(
+        "id", "outline", F.coalesce("place_count", F.lit(0)).cast("long").alias("place_count"))
 
 
 def division_place_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _counts_by_id(spark, root, "exact", area_rows(spark, root))
+    return _counts_by_id(spark, root, ("exact",), area_rows(spark, root)).select("id", "place_count")
 
 
 def division_counts_by_outline(spark: SparkSession, root: str) -> DataFrame:
-    areas = area_rows(spark, root)
-    parts = [_counts_by_id(spark, root, o, areas).withColumn("outline", F.lit(o)) for o in O.OUTLINES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("id", "outline", "place_count")
+    return _counts_by_id(spark, root, O.OUTLINES, area_rows(spark, root))
 
 
 def _case_areas(spark, root, ids: DataFrame) -> DataFrame:
@@ -106,15 +113,10 @@ def _case_areas(spark, root, ids: DataFrame) -> DataFrame:
 def case_totals(spark, root, ids: DataFrame, outlines=O.OUTLINES) -> DataFrame:
     """(id, outline, total) for each case id; ids matching no area give 0."""
     areas = _case_areas(spark, root, ids)
-    cases = ids.select("id").distinct()
-    out = None
-    for o in outlines:
-        pairs = _pairs(spark, root, o, areas)
-        t = pairs.groupBy(F.col("division_id").alias("id")).agg(F.countDistinct("place_row").alias("total"))
-        t = cases.join(t, "id", "left").select("id", F.lit(o).alias("outline"),
-                                               F.coalesce("total", F.lit(0)).cast("long").alias("total"))
-        out = t if out is None else out.unionByName(t)
-    return out
+    counted = _counts_by_id(spark, root, outlines, areas).withColumnRenamed("place_count", "total")
+    cases = ids.select("id").distinct().withColumn("outline", F.explode(F.array(*[F.lit(o) for o in outlines])))
+    return cases.join(counted, ["id", "outline"], "left").select(
+        "id", "outline", F.coalesce("total", F.lit(0)).cast("long").alias("total"))
 
 
 def default_case_id(spark, root) -> str | None:
@@ -164,7 +166,7 @@ CASE_SCHEMA = "id string, osm_id string, class string, name string, points int,
 
 def generate_division_cases(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the 200 largest complex areas as the case file and read it back."""
-    path = writers.case_file_path(spark, store, "division_cases")
+    path = writers.case_file_path(spark, store, "division_cases", root)
     writers.write_cases(largest_divisions(spark, root, 200), path)
     return writers.read_cases(spark, path, CASE_SCHEMA).orderBy(F.desc("area"), F.asc("id"))
 
@@ -224,7 +226,7 @@ def run_sweep(spark, root, cases: DataFrame, path: str) -> None:
     id is already stored are skipped.  Only the first write has a header.
     """
     for b in range(CASE_BUCKETS):
-        todo = cases.where(_bucket(F.col("id")) == b)
+        todo = cases.where(_bucket(F.col("id")) == b) if CASE_BUCKETS > 1 else cases
         done = _stored_ids(spark, path)
         if done is not None:
             todo = todo.join(done, "id", "left_anti")
@@ -238,7 +240,7 @@ def run_sweep(spark, root, cases: DataFrame, path: str) -> None:
 def containment_sweep(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Totals for every requested case under all four outlines, stored as CSV."""
     cases = tables.read_table(spark, root, tables.CASE_REQUEST).select("id").distinct()
-    path = writers.case_file_path(spark, store, "sweep_results")
+    path = writers.case_file_path(spark, store, "sweep_results", root)
     run_sweep(spark, root, cases, path)
     stored = writers.read_cases(spark, path, RESULT_SCHEMA)
     return stored.join(cases, "id", "left_semi").select("id", "outline", "total")
@@ -253,7 +255,7 @@ def pending_cases(spark: SparkSession, root: str) -> DataFrame:
 def resume_containment_sweep(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Compute only the pending cases and append them to the stored results."""
     pending = pending_cases(spark, root)
-    path = writers.case_file_path(spark, store, "resumed_results")
+    path = writers.case_file_path(spark, store, "resumed_results", root)
     run_sweep(spark, root, pending, path)
     stored = writers.read_cases(spark, path, RESULT_SCHEMA)
     return stored.join(pending, "id", "left_semi").select("id", "outline", "total")
@@ -262,7 +264,7 @@ def resume_containment_sweep(spark: SparkSession, root: str, store: str | None =
 def division_case_benchmark(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Each generated case with its totals under the four outlines."""
     cases = generate_division_cases(spark, root, store)
-    path = writers.case_file_path(spark, store, "benchmark_results")
+    path = writers.case_file_path(spark, store, "benchmark_results", root)
     run_sweep(spark, root, cases.select("id"), path)
     totals = writers.read_cases(spark, path, RESULT_SCHEMA)
     wide = totals.groupBy("id").pivot("outline", list(O.OUTLINES)).agg(F.first("total"))

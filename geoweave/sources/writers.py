@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +28,26 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/" + SUCCESS)
 
 
-def cluster_table_path(spark: SparkSession, store: str | None) -> str:
-    return (store.rstrip("/") if store else store_dir(spark)) + "/clusters"
+def scope(spark: SparkSession, store: str | None, root: str) -> str:
+    """Store folder for outputs derived from the tables under ``root``.
+
+    Outputs of different inputs never mix: each input folder gets its own
+    sub-folder, named by a digest of its path.
+    """
+    base = store.rstrip("/") if store else store_dir(spark)
+    return f"{base}/{hashlib.sha1(root.rstrip('/').encode('utf-8')).hexdigest()[:16]}"
 
 
-def report_path(spark: SparkSession, store: str | None) -> str:
-    return (store.rstrip("/") if store else store_dir(spark)) + "/cluster_reports"
+def cluster_table_path(spark: SparkSession, store: str | None, root: str) -> str:
+    return scope(spark, store, root) + "/clusters"
 
 
-def case_file_path(spark: SparkSession, store: str | None, name: str) -> str:
-    return (store.rstrip("/") if store else store_dir(spark)) + f"/cases/{name}"
+def report_path(spark: SparkSession, store: str | None, root: str) -> str:
+    return scope(spark, store, root) + "/cluster_reports"
 
 
-def table_path(spark: SparkSession, store: str | None, name: str) -> str:
-    return (store.rstrip("/") if store else store_dir(spark)) + f"/tables/{name}"
+def case_file_path(spark: SparkSession, store: str | None, name: str, root: str) -> str:
+    return scope(spark, store, root) + f"/cases/{name}"
 
 
 def replace_threshold(clusters: DataFrame, path: str) -> None:
@@ -74,9 +82,11 @@ def write_cases(df: DataFrame, path: str, mode: str = "overwrite", header: bool
     """Write a case or result file as CSV; text is quoted so it reads back unchanged."""
     (df.coalesce(1).write.mode(mode)
      .option("header", str(header).lower()).option("quoteAll", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("encoding", "UTF-8").csv(path))
 
 
 def read_cases(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (spark.read.schema(schema).option("header", "true").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("multiLine", "true").option("encoding", "UTF-8").csv(path))
