@@ -82,25 +82,30 @@ def point_bands(points: DataFrame, levels_in_use: list[int]) -> DataFrame:
     return p.withColumn("band", F.floor(F.col("lat") / _band_height(F.col("level"))).cast("long"))
 
 
-def covered_pairs(points: DataFrame, areas: DataFrame, margin: float | None = 0.0) -> DataFrame:
+def covered_pairs(points: DataFrame, areas: DataFrame, margin: float | None = 0.0,
+                  point_cols: tuple[str, ...] = (), area_cols: tuple[str, ...] = ()) -> DataFrame:
     """(place_row, area_row) for every point covered by an area outline.
 
     ``points``: place_row, lon, lat (non-null).  ``areas``: area_row,
     polygons and bounds, and optionally a per-row ``margin`` column (else
     ``margin``).  Points within an area's margin of one of its edges are
-    covered too.
+    covered too.  ``point_cols`` and ``area_cols`` ride along through the
+    join (they must be determined by the row keys), so callers need no join
+    back to either side.
     """
     buffered = "margin" in areas.columns or bool(margin)
     if "margin" not in areas.columns:
         areas = areas.withColumn("margin", F.lit(float(margin or 0.0)))
     edges = area_edges(areas)
+    if area_cols:
+        edges = edges.join(areas.select("area_row", *area_cols), "area_row")
     levels = band_levels(edges)
     # Band levels are small integers between 0 and MAX_LEVEL.
     in_use = sorted(r[0] for r in levels.select("level").distinct().collect())
     if not in_use:
         return points.sparkSession.createDataFrame([], "place_row long, area_row long")
     eb = edge_bands(edges, levels)
-    pb = point_bands(points.select("place_row", "lon", "lat"), in_use)
+    pb = point_bands(points.select("place_row", "lon", "lat", *point_cols), in_use)
     px, py = F.col("lon"), F.col("lat")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     j = pb.join(eb, ["level", "band"]).where(
@@ -120,11 +125,12 @@ def covered_pairs(points: DataFrame, areas: DataFrame, margin: float | None = 0.
                                      F.lit(1.0))).otherwise(F.lit(0.0))
         d2 = (px - x1 - t * dx) * (px - x1 - t * dx) + (py - y1 - t * dy) * (py - y1 - t * dy)
         flags.append(F.max(((F.col("m") > 0) & (d2 <= F.col("m") * F.col("m"))).cast("int")).alias("near"))
-    per_part = j.groupBy("place_row", "area_row", "part").agg(*flags)
+    per_part = j.groupBy("place_row", "area_row", "part", *point_cols, *area_cols).agg(*flags)
     hit = (F.col("crossings") % 2 == 1) | (F.col("on_edge") == 1)
     if buffered:
         hit = hit | (F.col("near") == 1)
-    return per_part.where(hit).select("place_row", "area_row").distinct()
+    keys = ["place_row", "area_row", *point_cols, *area_cols]
+    return per_part.where(hit).select(*keys).distinct()
 
 
 def bbox_pairs(points: DataFrame, areas: DataFrame, cell: float = 1.0) -> DataFrame:

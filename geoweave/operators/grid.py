@@ -19,9 +19,15 @@ def place_cells(raw: DataFrame, res: int = LEAF_RES) -> DataFrame:
 
 
 def with_leaf(raw: DataFrame, cols: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Rows with a Point, with lon, lat and their resolution 10 cell as ``leaf``."""
-    p = with_point(raw.select(*cols, "geometry")).where(F.col("lon").isNotNull())
-    return p.withColumn("leaf", C.h3_cell(F.col("lat"), F.col("lon"), LEAF_RES))
+    """Rows with a Point, with lon, lat and their resolution 10 cell as ``leaf``.
+
+    Decoding and indexing share one Arrow pass over the geometry column.
+    """
+    pc = C.point_and_cell(F.col("geometry"), LEAF_RES)
+    p = raw.select(*cols, "geometry", pc.alias("_pc"))
+    return (p.select(*cols, "geometry", F.col("_pc.lon").alias("lon"), F.col("_pc.lat").alias("lat"),
+                     F.col("_pc.cell").alias("leaf"))
+            .where(F.col("lon").isNotNull()))
 
 
 def leaf_cell_counts(leaves: DataFrame) -> DataFrame:

@@ -46,18 +46,22 @@ def _pairs(spark, root, outline: str = "exact", areas: DataFrame | None = None)
 
 def _outline_pairs(spark, root, outlines, areas: DataFrame | None = None) -> DataFrame:
     """(place_row, place_id, area_row, division_id, outline) covered pairs for
-    several outlines at once: one band join over all outline shapes."""
-    places = place_points(spark, root)
+    several outlines at once: one band join over all outline shapes.
+
+    The outline shapes are one row per area and outline, so they are
+    persisted: the band-level pass and the join then share one run of the
+    decoding and simplification.
+    """
+    places = place_points(spark, root).select("place_row", F.col("id").alias("place_id"), "lon", "lat")
     areas = area_rows(spark, root) if areas is None else areas
-    shapes = O.outline_shapes(areas, outlines)
-    keyed = shapes.select(F.col("shape_row").alias("area_row"), "margin", "polygons",
-                          "xmin", "ymin", "xmax", "ymax")
-    covered = CT.covered_pairs(places, keyed).withColumnRenamed("area_row", "shape_row")
-    tags = shapes.select("shape_row", "area_row", "outline")
-    return (covered.join(tags, "shape_row")
-            .join(places.select("place_row", F.col("id").alias("place_id")), "place_row")
-            .join(areas.select("area_row", F.col("id").alias("division_id")), "area_row")
-            .drop("shape_row"))
+    shapes = O.outline_shapes(areas, outlines).join(
+        areas.select("area_row", F.col("id").alias("division_id")), "area_row")
+    keyed = shapes.select("shape_row", "area_row", "outline", "division_id", "margin", "polygons",
+                          "xmin", "ymin", "xmax", "ymax").persist()
+    covered = CT.covered_pairs(places, keyed.withColumnRenamed("area_row", "source_row")
+                               .withColumnRenamed("shape_row", "area_row"),
+                               point_cols=("place_id",), area_cols=("source_row", "outline", "division_id"))
+    return covered.select("place_row", "place_id", F.col("source_row").alias("area_row"), "division_id", "outline")
 
 
 def places_in_divisions(spark: SparkSession, root: str) -> DataFrame:

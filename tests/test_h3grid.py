@@ -1,0 +1,106 @@
+"""H3 kernels: published example cells, round trips and grid invariants."""
+
+from __future__ import annotations
+
+import itertools
+
+import numpy as np
+import pytest
+
+from geoweave.functions import h3grid as H
+
+# Published H3 examples: (lat, lng, res, cell).
+EXAMPLES = [
+    (-42.556629322693, -121.17995019937, 1, 0x81c6bffffffffff),
+    (0.0, 0.0, 0, 0x8075fffffffffff),
+    (40.689167, -74.044444, 10, 0x8a2a1072b59ffff),
+    (37.7752702151959, -122.418307270836, 9, 0x8928308280fffff),
+]
+
+
+@pytest.mark.parametrize("lat,lng,res,cell", EXAMPLES)
+def test_known_cells(lat, lng, res, cell):
+    assert int(H.latlng_to_cell(np.array([lat]), np.array([lng]), res)[0]) == cell
+
+
+def test_known_centre():
+    lat, lng = H.cell_to_latlng(np.array([584460798907121663]))
+    assert lng[0] == pytest.approx(-125.92680825765724, abs=1e-12)
+    assert lat[0] == pytest.approx(-40.077273919792724, abs=1e-12)
+
+
+def _sphere_points(n, seed):
+    rng = np.random.default_rng(seed)
+    lat = np.degrees(np.arcsin(rng.uniform(-1, 1, n)))
+    lng = rng.uniform(-180, 180, n)
+    # Crowd some points round the twelve pentagon vertices.
+    pl = np.degrees(H.BASE_CELL_LAT[H.BASE_CELL_IS_PENTAGON])
+    pg = np.degrees(H.BASE_CELL_LNG[H.BASE_CELL_IS_PENTAGON])
+    k = np.repeat(np.arange(12), 400)
+    lat = np.clip(np.concatenate([lat, pl[k] + rng.normal(0, 1.5, k.size)]), -90, 90)
+    lng = (np.concatenate([lng, pg[k] + rng.normal(0, 1.5, k.size)]) + 180) % 360 - 180
+    return lat, lng
+
+
+@pytest.mark.parametrize("res", [0, 1, 2, 3, 5, 8, 10, 12, 15])
+def test_centre_round_trip(res):
+    lat, lng = _sphere_points(20000, res)
+    cells = np.unique(H.latlng_to_cell(lat, lng, res))
+    clat, clng = H.cell_to_latlng(cells)
+    assert np.array_equal(H.latlng_to_cell(clat, clng, res), cells)
+
+
+def test_cell_counts_per_resolution():
+    # Every res 1 cell: 122 base cells x 7 digits, minus the deleted k-axis child of each pentagon.
+    cells = []
+    for b, d in itertools.product(range(122), range(7)):
+        if H.BASE_CELL_IS_PENTAGON[b] and d == 1:
+            continue
+        cells.append((1 << 59) | (1 << 52) | (b << 45) | (d << 42) | ((1 << 42) - 1))
+    cells = np.array(cells, dtype=np.int64)
+    assert len(cells) == 2 + 120 * 7
+    lat, lng = H.cell_to_latlng(cells)
+    assert np.array_equal(H.latlng_to_cell(lat, lng, 1), cells)
+
+
+def test_base_cells_numbered_by_latitude():
+    assert np.all(np.diff(H.BASE_CELL_LAT) < 0)
+    assert sorted(np.nonzero(H.BASE_CELL_IS_PENTAGON)[0].tolist()) == [
+        4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117]
+
+
+def test_parent_bits_match_digits():
+    lat, lng = _sphere_points(2000, 7)
+    leaf = H.latlng_to_cell(lat, lng, 10)
+    for r in range(0, 10):
+        p = H.cell_to_parent(leaf, r)
+        assert np.all(H.cell_resolution(p) == r)
+        assert np.all(H.cell_base_cell(p) == H.cell_base_cell(leaf))
+        d = H.cell_digits(p)
+        assert np.all(d[:, r:] == 7)
+        assert np.array_equal(d[:, :r], H.cell_digits(leaf)[:, :r])
+
+
+def test_boundaries_bulk_equals_single():
+    lat, lng = _sphere_points(3000, 11)
+    for res in (1, 2, 5, 10):
+        cells = np.unique(H.latlng_to_cell(lat, lng, res))[:400]
+        bulk = H.cells_to_boundaries(cells)
+        for c, ring in zip(cells, bulk):
+            assert ring == H.cell_to_boundary(int(c))
+
+
+def test_pentagon_and_hexagon_vertex_counts():
+    pent = [int(c) for c in H.latlng_to_cell(np.degrees(H.BASE_CELL_LAT[H.BASE_CELL_IS_PENTAGON]),
+                                             np.degrees(H.BASE_CELL_LNG[H.BASE_CELL_IS_PENTAGON]), 2)]
+    assert all(H.is_pentagon(np.array([c]))[0] for c in pent)
+    assert all(len(H.cell_to_boundary(c)) == 5 for c in pent)
+    lat, lng = _sphere_points(500, 3)
+    hexes = np.unique(H.latlng_to_cell(lat, lng, 10))
+    hexes = hexes[~H.is_pentagon(hexes)]
+    assert all(len(r) == 6 for r in H.cells_to_boundaries(hexes))
+
+
+def test_invalid_inputs_give_minus_one():
+    out = H.latlng_to_cell(np.array([np.nan, 10.0]), np.array([0.0, np.inf]), 5)
+    assert out.tolist() == [-1, -1]
