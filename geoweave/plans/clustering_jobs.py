@@ -202,3 +202,11 @@ def threshold_cases(spark, root, store: str | None = None):
     path = writers.case_file_path(spark, store, "threshold_cases", root)
     writers.write_cases(numbered, path)
     return writers.read_cases(spark, path, "id int, threshold int")
+
+
+# DuckDB statement over a view named after the threshold table, stating what
+# threshold_cases returns; a test compares the job with it.
+THRESHOLD_CASES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY threshold) AS INTEGER) AS id, threshold
+FROM cluster_threshold
+"""

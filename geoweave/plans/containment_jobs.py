@@ -278,3 +278,18 @@ def division_case_benchmark(spark: SparkSession, root: str, store: str | None =
         F.col("simplified_buffered").alias("simplified_buffered_total"),
         F.col("preserved").alias("preserved_total"),
         F.col("preserved_buffered").alias("preserved_buffered_total"))
+
+
+# DuckDB statements over views named after the raw tables, stating what the
+# jobs above return; tests compare each job with its statement.
+PENDING_CASES_SQL = """
+SELECT DISTINCT id FROM case_request
+WHERE id NOT IN (SELECT id FROM sweep_done WHERE id IS NOT NULL)
+"""
+
+SELECT_CASE_DIVISIONS_SQL = """
+SELECT id, replace(names."primary", chr(0), '') AS name, class, country, admin_level
+FROM division_area_raw
+WHERE release = (SELECT max(release) FROM place_raw)
+  AND id IN (SELECT id FROM case_request)
+"""

@@ -188,3 +188,32 @@ def export_relational(spark: SparkSession, root: str, url: str, table: str, drop
         w = w.option(k, v)
     w.save()
     return reader.load()
+
+
+# DuckDB statements over views named after the raw tables, stating what the
+# jobs above return; tests compare each job with its statement.
+LATEST_RELEASE_SQL = """
+SELECT max(release) AS release FROM place_raw WHERE release IS NOT NULL
+"""
+
+FILTER_PLACES_SQL = """
+SELECT id, replace(names."primary", chr(0), '') AS name, basic_category,
+       addresses[1].country AS primary_country, addresses[1].region AS primary_region
+FROM place_raw
+WHERE release = (SELECT max(release) FROM place_raw) AND basic_category = 'cafe'
+"""
+
+DIVISIONS_BY_ATTRIBUTES_SQL = """
+SELECT id, replace(names."primary", chr(0), '') AS name, division_id, country, region,
+       admin_level, class, subtype
+FROM division_area_raw
+WHERE release = (SELECT max(release) FROM place_raw) AND country = 'XA'
+"""
+
+DIVISION_CONSTRAINT_CHECK_SQL = """
+WITH d AS (SELECT id FROM division_area_raw WHERE release = (SELECT max(release) FROM place_raw))
+SELECT 'null_id' AS problem, NULL::VARCHAR AS id, count(*) AS rows FROM d WHERE id IS NULL
+HAVING count(*) > 0
+UNION ALL
+SELECT 'duplicate_id', id, count(*) FROM d WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
