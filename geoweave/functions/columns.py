@@ -96,7 +96,7 @@ def _point_cell_udf(res: int):
 
 def point_and_cell(geometry: Column, res: int) -> Column:
     """Struct(geometry_type, lon, lat, cell): WKB decoded and H3-indexed in one pass."""
-    return _point_cell_udf(int(res))(geometry)
+    return _point_cell_udf(int(res)).asNondeterministic()(geometry)
 
 
 CENTER_STRUCT = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
@@ -139,14 +139,21 @@ def _boundary_udf(cell: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pts, mask=pa.array(~valid))
 
 
+# The decoders are deterministic, but marking them otherwise keeps the
+# optimizer from copying them into pushed-down filters, where each copy
+# would decode and index the geometry again.
+_point_once = _point_udf.asNondeterministic()
+_outline_once = _outline_udf.asNondeterministic()
+
+
 def point_of(geometry: Column) -> Column:
     """Struct(geometry_type, lon, lat) decoded from a WKB column."""
-    return _point_udf(geometry)
+    return _point_once(geometry)
 
 
 def outline_of(geometry: Column) -> Column:
     """Struct(polygons, parts, rings, xmin, ymin, xmax, ymax) from WKB."""
-    return _outline_udf(geometry)
+    return _outline_once(geometry)
 
 
 def hex_wkb(geometry: Column) -> Column:

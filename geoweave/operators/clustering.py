@@ -16,32 +16,26 @@ from geoweave.session import checkpoint_dir
 MAX_INLINE_THRESHOLDS = 4096
 
 
+def emitted(place_count, parent_count, res, t):
+    """Whether a pyramid cell is a cluster for threshold t.
+
+    A cell is emitted when its count is within the threshold (or it is a
+    leaf) and its parent's count is above it (or it is at resolution 1).
+    Counts never grow from parent to child, so this gives each leaf its
+    first qualifying ancestor.
+    """
+    return (((place_count <= t) | (res == 10)) & ((res == 1) | (parent_count > t)))
+
+
 def adaptive_clusters(pyramid: DataFrame, threshold: int) -> DataFrame:
     """Coarsest cells holding at most ``threshold`` places (leaf cells otherwise).
 
-    A pyramid cell is emitted when its count is within the threshold (or it
-    is a leaf) and its parent's count is above it (or it has no parent).
-    Counts never grow from parent to child, so this is the same as giving
-    each leaf its first qualifying ancestor.  The parent side holds only
-    over-full cells, at most 10 * places / threshold rows, so AQE can
-    broadcast it when small.
+    ``pyramid`` carries each cell's parent count (grid.pyramid_with_parents),
+    so this is a filter: one pass, no join.
     """
     t = F.lit(int(threshold))
-    cand = pyramid.where((F.col("place_count") <= t) | (F.col("res") == 10))
-    top = cand.where(F.col("res") == 1).where(F.col("place_count") <= t)
-    full = pyramid.where(F.col("place_count") > t).select(F.col("cell").alias("parent"))
-    inner = (cand.where(F.col("res") > 1)
-             .withColumn("parent", C.h3_parent(F.col("cell"), F.col("res") - 1))
-             .join(full, "parent", "left_semi").drop("parent"))
-    return top.unionByName(inner).select("cell", F.col("res").cast("int").alias("res"), "place_count")
-
-
-def with_parent_counts(pyramid: DataFrame) -> DataFrame:
-    """Pyramid rows with their parent's count (null at resolution 1)."""
-    parents = pyramid.select(F.col("cell").alias("parent"), F.col("place_count").alias("parent_count"))
-    return (pyramid.withColumn("parent", F.when(F.col("res") > 1,
-                                                C.h3_parent(F.col("cell"), F.col("res") - 1)))
-            .join(parents, "parent", "left").drop("parent"))
+    keep = emitted(F.col("place_count"), F.col("parent_count"), F.col("res"), t)
+    return pyramid.where(keep).select("cell", F.col("res").cast("int").alias("res"), "place_count")
 
 
 def sweep_clusters(pyramid: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -59,17 +53,9 @@ def sweep_clusters(pyramid: DataFrame, thresholds: DataFrame) -> DataFrame:
         raise ValueError(f"{n} thresholds exceed the inline limit of {MAX_INLINE_THRESHOLDS}")
     values = sorted(r[0] for r in distinct_t.collect())
     arr = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<int>")
-    p = with_parent_counts(pyramid)
-    pc = F.col("place_count")
-    par = F.col("parent_count")
-
-    def keep(t):
-        lower = (pc <= t) | (F.col("res") == 10)
-        upper = par.isNull() | (par > t)
-        top_ok = (F.col("res") > 1) | (pc <= t)
-        return lower & upper & top_ok
-
-    return (p.select("cell", "res", "place_count", F.explode(F.filter(arr, keep)).alias("threshold"))
+    pc, par, res = F.col("place_count"), F.col("parent_count"), F.col("res")
+    return (pyramid.select("cell", "res", "place_count",
+                           F.explode(F.filter(arr, lambda t: emitted(pc, par, res, t))).alias("threshold"))
             .select("threshold", "cell", F.col("res").cast("int").alias("res"), "place_count"))
 
 

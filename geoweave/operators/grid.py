@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoweave.functions import columns as C
 from geoweave.operators.ingest import with_point
+from geoweave.session import spread
 
 LEAF_RES = 10
 
@@ -24,7 +25,7 @@ def with_leaf(raw: DataFrame, cols: tuple[str, ...] = ("id",)) -> DataFrame:
     Decoding and indexing share one Arrow pass over the geometry column.
     """
     pc = C.point_and_cell(F.col("geometry"), LEAF_RES)
-    p = raw.select(*cols, "geometry", pc.alias("_pc"))
+    p = spread(raw.select(*cols, "geometry")).select(*cols, "geometry", pc.alias("_pc"))
     return (p.select(*cols, "geometry", F.col("_pc.lon").alias("lon"), F.col("_pc.lat").alias("lat"),
                      F.col("_pc.cell").alias("leaf"))
             .where(F.col("lon").isNotNull()))
@@ -56,6 +57,23 @@ def cell_pyramid(leaf_counts: DataFrame, min_res: int = 1, max_res: int = LEAF_R
             .groupBy("cell", "res").agg(F.sum("place_count").cast("long").alias("place_count")))
 
 
+def pyramid_with_parents(leaf_counts: DataFrame, min_res: int = 1, max_res: int = LEAF_RES) -> DataFrame:
+    """(cell, res, place_count, parent_count) at every resolution, with no self-join.
+
+    Each exploded leaf row carries its cell at r and that cell's parent;
+    after the roll-up, summing the counts of all cells sharing a parent gives
+    the parent's count.  The window groups siblings, at most 7 rows each,
+    so no group is large.  At resolution 1 the parent is the base cell.
+    """
+    rolled = (leaf_counts
+              .select("place_count", F.explode(F.sequence(F.lit(min_res), F.lit(max_res))).alias("res"), "cell")
+              .select(C.h3_parent(F.col("cell"), F.col("res")).alias("cell"),
+                      C.h3_parent(F.col("cell"), F.col("res") - 1).alias("parent"), "res", "place_count")
+              .groupBy("parent", "cell", "res").agg(F.sum("place_count").cast("long").alias("place_count")))
+    siblings = Window.partitionBy("parent")
+    return rolled.withColumn("parent_count", F.sum("place_count").over(siblings)).drop("parent")
+
+
 def cell_centers(cells: DataFrame) -> DataFrame:
     c = C.h3_center(F.col("cell"))
     return cells.select("cell").withColumn("_c", c).select(

@@ -30,7 +30,8 @@ def leaf_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pyramid(spark: SparkSession, root: str) -> DataFrame:
-    return grid.cell_pyramid(leaf_counts(spark, root))
+    """Counts at resolutions 1 to 10 with each cell's parent count."""
+    return grid.pyramid_with_parents(leaf_counts(spark, root))
 
 
 def distinct_leaves(spark: SparkSession, root: str) -> DataFrame:

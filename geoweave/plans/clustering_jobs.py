@@ -32,7 +32,7 @@ def cell_parents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cell_pyramid(spark: SparkSession, root: str) -> DataFrame:
-    return pyramid(spark, root)
+    return pyramid(spark, root).select("cell", "res", "place_count")
 
 
 def adaptive_clusters(spark: SparkSession, root: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

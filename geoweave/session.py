@@ -32,6 +32,17 @@ def build_session(master: str | None = None, app: str = "geoweave",
     return b.getOrCreate()
 
 
+def spread(df, min_partitions: int | None = None):
+    """Round-robin the rows over at least the session's cores when the scan
+    gives fewer partitions (a small file is one split), so Python batch work
+    runs in parallel.  Larger inputs already have enough splits and are left
+    as they are, with no extra shuffle."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 

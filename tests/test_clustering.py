@@ -45,16 +45,16 @@ def brute_clusters(leaves, t):
 def test_adaptive_matches_first_qualifying_ancestor(spark, t):
     leaves = synthetic_leaves(3000, seed=t)
     lc = spark.createDataFrame(leaves, "cell bigint, place_count bigint")
-    got = {r["cell"]: (r["res"], r["place_count"]) for r in K.adaptive_clusters(grid.cell_pyramid(lc), t).collect()}
+    got = {r["cell"]: (r["res"], r["place_count"]) for r in K.adaptive_clusters(grid.pyramid_with_parents(lc), t).collect()}
     assert got == brute_clusters(leaves, t)
-    sweep = K.sweep_clusters(grid.cell_pyramid(lc), spark.createDataFrame([(t,), (t,)], "threshold int"))
+    sweep = K.sweep_clusters(grid.pyramid_with_parents(lc), spark.createDataFrame([(t,), (t,)], "threshold int"))
     assert {r["cell"]: (r["res"], r["place_count"]) for r in sweep.collect()} == got
 
 
 def test_laws_and_validations(spark):
     leaves = synthetic_leaves(2000, seed=5)
     lc = spark.createDataFrame(leaves, "cell bigint, place_count bigint")
-    clusters = K.adaptive_clusters(grid.cell_pyramid(lc), 50)
+    clusters = K.adaptive_clusters(grid.pyramid_with_parents(lc), 50)
     assert K.overlapping_cells(clusters).first()["overlapping_pairs"] == 0
     total = sum(n for _, n in leaves)
     assert clusters.agg(F.sum("place_count")).first()[0] == total
