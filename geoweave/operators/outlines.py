@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions import columns as C
+from geoweave.session import spread
 
 OUTLINES = ("exact", "simplified_buffered", "preserved", "preserved_buffered")
 TOLERANCE = 0.01
@@ -35,7 +36,7 @@ def simplify_outlines(areas: DataFrame, tolerance: float = TOLERANCE, preserve:
     so one large outline does not hold up the others.
     """
     s = C.simplified(F.col("polygons"), tolerance, preserve)
-    out = areas.withColumn("_s", s).withColumns({
+    out = spread(areas).withColumn("_s", s).withColumns({
         "polygons": F.col("_s.polygons"), "points": F.col("_s.points")}).drop("_s")
     return out.withColumns(bounds_of(F.col("polygons")))
 
