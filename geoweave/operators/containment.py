@@ -1,8 +1,11 @@
-"""Point-in-polygon containment as an equi-join on latitude bands.
-
-Every outline is exploded into its edges, and each edge into the latitude
-bands it touches.  A point is joined only to the edges in its own band: a
-horizontal ray from the point to the right can only cross those.  Per
+"""Point-in-polygon containment as two equi-joins: boxes, then latitude bands.
+
+Points are first paired with the areas whose bounding box (grown by the
+margin) holds them, through a tile equi-join.  Every outline is exploded
+into its edges, and each edge into the latitude bands of its own area that
+it touches.  A point-area pair is then joined only to that area's edges in
+the point's band: a horizontal ray from the point to the right can only
+cross those, and edges of other areas never meet the point.  Per
 (place, area, part) the crossings are counted with a half-open latitude
 test; a point is covered when some part has an odd count or the point lies
 on an edge (boundaries count as inside).  A buffered outline also accepts
@@ -11,11 +14,10 @@ within the margin too.
 
 Band heights adapt per area so that an area's band holds about
 ``EDGES_PER_BAND`` edges whatever its vertex count: heights are powers of
-two, the point side carries one band key per height in use, and the join
-key is (height level, band).  Hot bands (dense cities) are split by AQE's
-skew-join handling; the join emits only a few edge candidates per point
-and area, and the aggregation right after it is partial, before any
-shuffle.  No geometry is copied per point.
+two and the join key is (area, band).  Hot keys (a dense city inside one
+large area) are split by AQE's skew-join handling; the join emits only a
+few edge candidates per point and area, and the aggregation right after it
+is partial, before any shuffle.  No geometry is copied per point.
 """
 
 from __future__ import annotations
@@ -75,13 +77,6 @@ def edge_bands(edges: DataFrame, levels: DataFrame) -> DataFrame:
     return e.withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
-def point_bands(points: DataFrame, levels_in_use: list[int]) -> DataFrame:
-    """Each point once per band level in use, with its band at that level."""
-    lv = F.explode(F.array(*[F.lit(int(v)) for v in levels_in_use]))
-    p = points.select("*", lv.alias("level"))
-    return p.withColumn("band", F.floor(F.col("lat") / _band_height(F.col("level"))).cast("long"))
-
-
 def covered_pairs(points: DataFrame, areas: DataFrame, margin: float | None = 0.0,
                   point_cols: tuple[str, ...] = (), area_cols: tuple[str, ...] = ()) -> DataFrame:
     """(place_row, area_row) for every point covered by an area outline.
@@ -100,17 +95,19 @@ def covered_pairs(points: DataFrame, areas: DataFrame, margin: float | None = 0.
     if area_cols:
         edges = edges.join(areas.select("area_row", *area_cols), "area_row")
     levels = band_levels(edges)
-    # Band levels are small integers between 0 and MAX_LEVEL.
-    in_use = sorted(r[0] for r in levels.select("level").distinct().collect())
-    if not in_use:
-        return points.sparkSession.createDataFrame([], "place_row long, area_row long")
-    eb = edge_bands(edges, levels)
-    pb = point_bands(points.select("place_row", "lon", "lat", *point_cols), in_use)
+    eb = edge_bands(edges, levels).drop("level", "bx0", "bx1", "by0", "by1")
+    m = F.col("margin")
+    boxes = (areas.where(F.col("polygons").isNotNull() & F.col("xmin").isNotNull())
+             .select("area_row", (F.col("xmin") - m).alias("xmin"), (F.col("ymin") - m).alias("ymin"),
+                     (F.col("xmax") + m).alias("xmax"), (F.col("ymax") + m).alias("ymax"))
+             .join(levels.withColumnRenamed("level", "band_level"), "area_row"))
+    pairs = _box_candidates(points.select("place_row", "lon", "lat", *point_cols), boxes,
+                            carry=("band_level",))
+    pb = pairs.withColumn("band", F.floor(F.col("lat") / _band_height(F.col("band_level"))).cast("long"))
+    pb = pb.select("place_row", "area_row", "band", "lon", "lat", *point_cols)
     px, py = F.col("lon"), F.col("lat")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    j = pb.join(eb, ["level", "band"]).where(
-        (px >= F.col("bx0")) & (px <= F.col("bx1")) & (py >= F.col("by0")) & (py <= F.col("by1"))
-        & (F.greatest(x1, x2) >= px - F.col("m")))
+    j = pb.join(eb, ["area_row", "band"]).where(F.greatest(x1, x2) >= px - F.col("m"))
     straddle = (y1 > py) != (y2 > py)
     xint = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
     crossing = F.when(straddle & (px < xint), 1).otherwise(0)
@@ -133,35 +130,42 @@ def covered_pairs(points: DataFrame, areas: DataFrame, margin: float | None = 0.
     return per_part.where(hit).select(*keys).distinct()
 
 
-def bbox_pairs(points: DataFrame, areas: DataFrame, cell: float = 1.0) -> DataFrame:
-    """(place_row, area_row) where the point lies in the area's vertex bounds.
+def _box_candidates(points: DataFrame, boxes: DataFrame, cell: float = 1.0,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """Point rows paired with every box that holds them, plus ``area_row``.
 
+    ``boxes``: area_row, xmin, ymin, xmax, ymax and the ``carry`` columns.
     A grid of ``cell``-degree tiles turns the range join into an equi-join:
-    an area is listed under every tile its box touches and a point under its
-    own tile.  Very large boxes are split into coarser tiles so their tile
-    lists stay short.
+    a box is listed under every tile it touches and a point under its own
+    tile.  Very large boxes use coarser tiles so their tile lists stay short.
     """
-    a = areas.where(F.col("xmin").isNotNull()).select("area_row", "xmin", "ymin", "xmax", "ymax")
+    a = boxes.where(F.col("xmin").isNotNull()).select("area_row", "xmin", "ymin", "xmax", "ymax", *carry)
     span = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     # Coarser tiles for wide boxes: about 8 tiles per side at most.
     lvl = F.greatest(F.lit(0), F.ceil(F.log2(span / F.lit(cell * 8)))).cast("int")
-    a = a.withColumn("level", F.least(lvl, F.lit(12)))
-    size = F.lit(cell) * F.pow(F.lit(2.0), F.col("level"))
+    a = a.withColumn("tile_level", F.least(lvl, F.lit(12)))
+    size = F.lit(cell) * F.pow(F.lit(2.0), F.col("tile_level"))
     a = (a.withColumn("tx", F.explode(F.sequence(F.floor(F.col("xmin") / size).cast("long"),
                                                   F.floor(F.col("xmax") / size).cast("long"))))
           .withColumn("ty", F.explode(F.sequence(F.floor(F.col("ymin") / size).cast("long"),
                                                   F.floor(F.col("ymax") / size).cast("long")))))
-    levels = [r[0] for r in a.select("level").distinct().collect()]  # at most 13 values
+    levels = [r[0] for r in a.select("tile_level").distinct().collect()]  # at most 13 values
     if not levels:
-        return points.sparkSession.createDataFrame([], "place_row long, area_row long")
-    p = points.select("place_row", "lon", "lat", F.explode(F.array(*[F.lit(v) for v in levels])).alias("level"))
-    psize = F.lit(cell) * F.pow(F.lit(2.0), F.col("level"))
+        a = a.limit(0)
+        levels = [0]
+    p = points.select("*", F.explode(F.array(*[F.lit(v) for v in levels])).alias("tile_level"))
+    psize = F.lit(cell) * F.pow(F.lit(2.0), F.col("tile_level"))
     p = p.withColumns({"tx": F.floor(F.col("lon") / psize).cast("long"),
                        "ty": F.floor(F.col("lat") / psize).cast("long")})
-    j = p.join(a, ["level", "tx", "ty"]).where(
+    j = p.join(a, ["tile_level", "tx", "ty"]).where(
         (F.col("lon") >= F.col("xmin")) & (F.col("lon") <= F.col("xmax"))
         & (F.col("lat") >= F.col("ymin")) & (F.col("lat") <= F.col("ymax")))
-    return j.select("place_row", "area_row")
+    return j.drop("tile_level", "tx", "ty", "xmin", "ymin", "xmax", "ymax")
+
+
+def bbox_pairs(points: DataFrame, areas: DataFrame, cell: float = 1.0) -> DataFrame:
+    """(place_row, area_row) where the point lies in the area's vertex bounds."""
+    return _box_candidates(points.select("place_row", "lon", "lat"), areas, cell).select("place_row", "area_row")
 
 
 def levels_for(n_edges: int, height: float) -> int:
