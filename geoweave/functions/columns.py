@@ -144,6 +144,7 @@ def _boundary_udf(cell: pa.Array) -> pa.Array:
 # would decode and index the geometry again.
 _point_once = _point_udf.asNondeterministic()
 _outline_once = _outline_udf.asNondeterministic()
+_cell_once = _cell_udf.asNondeterministic()
 
 
 def point_of(geometry: Column) -> Column:
@@ -169,7 +170,7 @@ def hex_ewkb_4326(geometry: Column) -> Column:
 def h3_cell(lat: Column, lng: Column, res) -> Column:
     """H3 cell (bigint) of a point in degrees at a fixed or per-row resolution."""
     res_col = res if isinstance(res, Column) else F.lit(int(res))
-    return _cell_udf(lat.cast("double"), lng.cast("double"), res_col.cast("int"))
+    return _cell_once(lat.cast("double"), lng.cast("double"), res_col.cast("int"))
 
 
 # Low bits set to 1 below resolution r's digits: (1 << 3 * (15 - r)) - 1, r = 0..15.

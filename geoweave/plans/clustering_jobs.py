@@ -15,8 +15,15 @@ from geoweave.operators import clustering as K
 from geoweave.operators import grid
 from geoweave.plans.base import (DEFAULT_THRESHOLD, distinct_leaves, latest_places, leaf_counts,
                                  place_leaves, pyramid)
+from geoweave.session import broadcast_if_small, checkpoint_dir
 from geoweave.sources import tables, writers
 
+# Row limits for broadcasting the clusters: (cell, place_count) rows are
+# about 16 bytes, rows with a cell outline about 200 bytes, so both stay
+# near 32 MB on every executor; larger cluster sets take a shuffled join.
+CLUSTER_BROADCAST_ROWS = 2_000_000
+OUTLINE_BROADCAST_ROWS = 160_000
+
 
 def place_cells(spark: SparkSession, root: str, res: int = 10) -> DataFrame:
     """Each latest-release place row with its H3 cell at ``res`` (null unless a Point)."""
@@ -107,6 +114,13 @@ def point_in_cell_outline(spark, root):
                     C.point_in_ring(F.col("lon"), F.col("lat"), F.col("boundary")).alias("inside"))
 
 
+def _stored_clusters(spark, root, threshold: int) -> DataFrame:
+    """The clusters computed once and cut from their lineage in the shared
+    checkpoint folder, for jobs that read them more than once."""
+    checkpoint_dir(spark)
+    return adaptive_clusters(spark, root, threshold).checkpoint()
+
+
 def _resolutions_in_use(clusters: DataFrame) -> list[int]:
     # At most 10 distinct values (resolutions 1 to 10) by construction.
     return sorted(r[0] for r in clusters.select("res").distinct().collect())
@@ -115,7 +129,7 @@ def _resolutions_in_use(clusters: DataFrame) -> list[int]:
 def places_by_cell(spark, root, threshold: int = DEFAULT_THRESHOLD):
     """Pairs of place rows and clusters where indexing the point at the cluster's
     resolution gives the cluster's cell."""
-    clusters = adaptive_clusters(spark, root, threshold)
+    clusters = _stored_clusters(spark, root, threshold)
     res = _resolutions_in_use(clusters)
     if not res:
         return spark.createDataFrame([], "place_id string, cell bigint, res int")
@@ -123,13 +137,13 @@ def places_by_cell(spark, root, threshold: int = DEFAULT_THRESHOLD):
     direct = (leaves.select("id", "lon", "lat", "geometry",
                             F.explode(F.array(*[F.lit(r) for r in res])).alias("res"))
               .withColumn("cell", C.h3_cell(F.col("lat"), F.col("lon"), F.col("res"))))
-    j = direct.join(clusters.select("cell", "place_count"), "cell")
+    j = direct.join(broadcast_if_small(clusters.select("cell", "place_count"), CLUSTER_BROADCAST_ROWS), "cell")
     return j.select(F.col("id").alias("place_id"), "cell", F.col("res").cast("int"))
 
 
 def boundary_mismatches(spark, root, threshold: int = DEFAULT_THRESHOLD, k: int = 5):
     """Up to k place-cluster pairs whose point lies outside the cluster cell's planar outline."""
-    clusters = adaptive_clusters(spark, root, threshold)
+    clusters = _stored_clusters(spark, root, threshold)
     res = _resolutions_in_use(clusters)
     if not res:
         return spark.createDataFrame(
@@ -138,7 +152,7 @@ def boundary_mismatches(spark, root, threshold: int = DEFAULT_THRESHOLD, k: int
     direct = (leaves.select("lon", "lat", "geometry", F.explode(F.array(*[F.lit(r) for r in res])).alias("res"))
               .withColumn("cell", C.h3_cell(F.col("lat"), F.col("lon"), F.col("res"))))
     shaped = grid.cell_boundaries(clusters.select("cell")).join(clusters, "cell")
-    j = direct.join(shaped.drop("res"), "cell")
+    j = direct.join(broadcast_if_small(shaped.drop("res"), OUTLINE_BROADCAST_ROWS), "cell")
     bad = j.where(~C.point_in_ring(F.col("lon"), F.col("lat"), F.col("boundary"))).limit(k)
     ctr = C.h3_center(F.col("cell"))
     return bad.select("cell", F.col("res").cast("int").alias("res"), "place_count",

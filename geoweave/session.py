@@ -43,6 +43,14 @@ def spread(df, min_partitions: int | None = None):
     return df
 
 
+def broadcast_if_small(df, max_rows: int):
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else
+    unchanged (a shuffled join).  Counting must be cheap: pass a checkpointed
+    or otherwise materialized frame."""
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
