@@ -6,10 +6,20 @@ whole table it names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import mixing, near_duplicates, quality, urls, vectors
+from geoweave.llm import language_model, lines, mixing, near_duplicates, quality, token_counts, tokenizer, urls, vectors
+from geoweave.llm.vocabulary import Vocabulary, load_vocabulary
+
+VOCABULARY_FILE = "piece_bpe_32k.model"
+
+
+def vocabulary(folder: str | None = None) -> Vocabulary:
+    """The piece vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +50,29 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
     return vectors.near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet")).withColumnRenamed("id", "vec_id")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages that earlier ones have, and how many characters went."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("chars_before", F.char_length("text"))
+    return (lines.without_repeated_passages(docs)
+            .select("doc_id", "text", (F.col("chars_before") - F.char_length("text")).alias("removed_chars")))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of tokens of every document."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return token_counts.token_counts(docs, vocabulary(tokenizer_dir)).withColumnRenamed("id", "doc_id")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document, and the digest of the text that they decode to."""
+    docs, pieces = spark.read.parquet(f"{tables_dir}/documents.parquet"), vocabulary(tokenizer_dir)
+    decoded = tokenizer.decode_documents(tokenizer.encode_documents(docs, pieces), pieces)
+    return decoded.select(F.col("id").alias("doc_id"), "tokens", F.size("tokens").alias("n_tokens"),
+                          F.sha2("text", 256).alias("text_sha256"))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log chance of every document under a language model learned from the others."""
+    return language_model.language_scores(spark.read.parquet(f"{tables_dir}/documents.parquet")).withColumnRenamed("id", "doc_id")
