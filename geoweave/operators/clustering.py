@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from geoweave.functions import columns as C
 from geoweave.session import checkpoint_dir
 
-# Largest number of thresholds a sweep inlines into each pyramid row.
-MAX_INLINE_THRESHOLDS = 4096
-
 
 def emitted(place_count, parent_count, res, t):
     """Whether a pyramid cell is a cluster for threshold t.
@@ -43,16 +40,12 @@ def sweep_clusters(pyramid: DataFrame, thresholds: DataFrame) -> DataFrame:
 
     A pyramid row belongs to the clustering for T when count <= T < parent
     count (leaves: T < parent count; top level: count <= T).  The thresholds
-    are a small configuration table: their number is checked, then they are
-    inlined as a literal array that each row filters, which avoids any
-    cross product.
+    are a configuration table, inlined as one array value that each row
+    filters, which avoids any cross product.
     """
     distinct_t = thresholds.select(F.col("threshold").cast("int")).where(F.col("threshold").isNotNull()).distinct()
-    n = distinct_t.count()
-    if n > MAX_INLINE_THRESHOLDS:
-        raise ValueError(f"{n} thresholds exceed the inline limit of {MAX_INLINE_THRESHOLDS}")
     values = sorted(r[0] for r in distinct_t.collect())
-    arr = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<int>")
+    arr = F.from_json(F.lit(str(values)), "array<int>")
     pc, par, res = F.col("place_count"), F.col("parent_count"), F.col("res")
     return (pyramid.select("cell", "res", "place_count",
                            F.explode(F.filter(arr, lambda t: emitted(pc, par, res, t))).alias("threshold"))

@@ -78,15 +78,19 @@ def read_all_thresholds(spark: SparkSession, path: str, thresholds: DataFrame) -
         "threshold", "cell", F.col("res").cast("int"), "place_count")
 
 
+#: Stands for null in case files, so that an empty text stays one.
+NULL_MARK = "\\N"
+
+
 def write_cases(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
     """Write a case or result file as CSV; text is quoted so it reads back unchanged."""
     (df.coalesce(1).write.mode(mode)
      .option("header", str(header).lower()).option("quoteAll", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("encoding", "UTF-8").csv(path))
+     .option("nullValue", NULL_MARK).option("encoding", "UTF-8").csv(path))
 
 
 def read_cases(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (spark.read.schema(schema).option("header", "true").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("multiLine", "true").option("encoding", "UTF-8").csv(path))
+            .option("nullValue", NULL_MARK).option("multiLine", "true").option("encoding", "UTF-8").csv(path))

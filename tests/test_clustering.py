@@ -125,3 +125,11 @@ def test_cumulative_share_ties(spark):
 def test_threshold_violations_lists_leaves(spark):
     df = spark.createDataFrame([(1, 10, 90), (2, 10, 70), (3, 4, 10)], "cell bigint, res int, place_count bigint")
     assert [r["cell"] for r in K.threshold_violations(df, 50, k=10).collect()] == [1, 2]
+
+
+def test_sweep_takes_any_number_of_thresholds(spark):
+    pyramid = spark.createDataFrame([(1, 1, 7000, None), (2, 2, 3000, 7000)], "cell long, res int, place_count long, parent_count long")
+    thresholds = spark.range(1, 5001).withColumnRenamed("id", "threshold")
+    found = K.sweep_clusters(pyramid, thresholds).collect()
+    assert {r["cell"] for r in found} == {2}
+    assert sorted(r["threshold"] for r in found) == list(range(3000, 5001))

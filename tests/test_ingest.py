@@ -122,3 +122,10 @@ def test_point_decoding_all_releases(spark, root):
 def test_strip_nul(spark):
     df = spark.createDataFrame([("a\u0000b",)], "s string")
     assert df.select(ingest.strip_nul(F.col("s"))).first()[0] == "ab"
+
+
+def test_case_files_tell_empty_text_from_null(spark, store):
+    from geoweave.sources import writers
+    rows = [(1, ""), (2, None), (3, ' a "b" ')]
+    writers.write_cases(spark.createDataFrame(rows, "id int, label string"), store + "/cases")
+    assert sorted(map(tuple, writers.read_cases(spark, store + "/cases", "id int, label string").collect())) == rows
