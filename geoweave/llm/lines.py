@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.llm.common import materialize
-
 #: A line with its end, or a sentence with the space after it.
 LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?:[ \t]+|\n|$|(?=[^ \t\n]))|\n|$)")
 #: Lines taken along on either side of a boundary; boundaries in a shared passage are closer than that.
@@ -111,7 +109,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, mark, matches)``: per document the excerpts of earlier texts that it may repeat."""
     texts = _texts(docs, id_col, text_col)
-    found = materialize(texts.mapInArrow(_find, "id long, mark long, at int, pair long"))
+    found = texts.mapInArrow(_find, "id long, mark long, at int, pair long")
     place = F.struct("id", "mark", "at")
     first = found.groupBy("pair").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
     later = (found.join(first, "pair").where(place != F.col("first"))
