@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,10 +116,21 @@ def unit_tokens(vocabulary: Vocabulary) -> UnitTokens:
     return UnitTokens(vocabulary)
 
 
-def token_bytes(vocabulary: Vocabulary) -> dict[int, bytes]:
-    """What each token stands for."""
-    plain = {i: p.replace(MARK, " ").encode() for i, p in zip(vocabulary.ids, vocabulary.pieces, strict=True)}
-    return plain | {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+def token_bytes(vocabulary: Vocabulary) -> pa.LargeBinaryArray:
+    """What each token stands for, by token id; control tokens stand for nothing."""
+    known = {i: p.replace(MARK, " ").encode() for i, p in zip(vocabulary.ids, vocabulary.pieces, strict=True)}
+    known |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+    return pa.array([known.get(i, b"") for i in range(max(known) + 1)], pa.large_binary())
+
+
+def joined_texts(tokens: pa.ListArray, stands_for: pa.LargeBinaryArray) -> list[str]:
+    """The text of each token list. Taking all tokens' bytes at once lays the texts out one after another."""
+    parts = stands_for.take(tokens.flatten())
+    _, starts, data = parts.buffers()
+    starts = np.frombuffer(starts, np.int64)[parts.offset:] if len(parts) else np.zeros(1, np.int64)
+    cuts = starts[np.cumsum([0, *pc.fill_null(pc.list_value_length(tokens), 0).to_pylist()])].tolist()
+    data = memoryview(data or b"")
+    return [str(data[a + 1:b], "utf-8", "replace") for a, b in pairwise(cuts)]
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,8 +161,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stands_for = token_bytes(vocabulary)
         for batch in batches:
-            texts = [b"".join(map(stands_for.__getitem__, t or ()))[1:].decode(errors="replace")
-                     for t in batch.column("tokens").to_pylist()]
+            texts = joined_texts(batch.column("tokens"), stands_for)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "tokens", "text"])
 
     return encoded.select("id", "tokens").mapInArrow(decode, "id long, tokens array<int>, text string")
