@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.functions import h3grid, wkb
+from geoweave.functions import hexgrid, wkb
 
 POINT_STRUCT = T.StructType([
     T.StructField("geometry_type", T.StringType()),
@@ -66,7 +66,7 @@ def _cell_udf(lat: pa.Array, lng: pa.Array, res: pa.Array) -> pa.Array:
     ok = np.isfinite(la) & np.isfinite(lo) & (r >= 0) & (r <= 15)
     out = np.full(len(la), -1, dtype=np.int64)
     if ok.any():
-        out[ok] = h3grid.latlng_to_cell(la[ok], lo[ok], r[ok])
+        out[ok] = hexgrid.cells_at(la[ok], lo[ok], r[ok])
     return pa.array(out, mask=out < 0, type=pa.int64())
 
 
@@ -87,7 +87,7 @@ def _point_cell_udf(res: int):
         ok = np.isfinite(x) & np.isfinite(y)
         out = np.full(len(x), -1, dtype=np.int64)
         if ok.any():
-            out[ok] = h3grid.latlng_to_cell(y[ok], x[ok], res)
+            out[ok] = hexgrid.cells_at(y[ok], x[ok], res)
         cell = pa.array(out, mask=out < 0, type=pa.int64())
         return pa.StructArray.from_arrays([pts.field("geometry_type"), pts.field("lon"), pts.field("lat"), cell],
                                           names=["geometry_type", "lon", "lat", "cell"])
@@ -109,7 +109,7 @@ def _center_udf(cell: pa.Array) -> pa.Array:
     lat = np.full(len(c), np.nan)
     lng = np.full(len(c), np.nan)
     if valid.any():
-        lat[valid], lng[valid] = h3grid.cell_to_latlng(c[valid])
+        lat[valid], lng[valid] = hexgrid.centers(c[valid])
     bad = ~valid
     return pa.StructArray.from_arrays(
         [pa.array(lng, mask=bad), pa.array(lat, mask=bad)], names=["lon", "lat"])
@@ -122,20 +122,13 @@ BOUNDARY = T.ArrayType(VERTEX)
 def _boundary_udf(cell: pa.Array) -> pa.Array:
     valid = np.asarray(cell.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
     c = np.asarray(cell.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    rings = h3grid.cells_to_boundaries(c[valid]) if valid.any() else []
-    offsets = [0]
-    xs, ys = [], []
-    it = iter(rings)
-    for ok in valid:
-        if ok:
-            ring = next(it)
-            lats = [p[0] for p in ring] + [ring[0][0]]
-            lngs = [p[1] for p in ring] + [ring[0][1]]
-            xs.extend(lngs)
-            ys.extend(lats)
-        offsets.append(len(xs))
-    pts = pa.StructArray.from_arrays([pa.array(xs, pa.float64()), pa.array(ys, pa.float64())],
-                                     names=["x", "y"])
+    sizes, lat, lng = hexgrid.boundaries(c[valid])
+    ends = np.cumsum(sizes)
+    closed = np.insert(np.arange(len(lat)), ends, ends - sizes)  # each ring ends where it began
+    lengths = np.zeros(len(c), np.int64)
+    lengths[valid] = sizes + 1
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    pts = pa.StructArray.from_arrays([pa.array(lng[closed]), pa.array(lat[closed])], names=["x", "y"])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pts, mask=pa.array(~valid))
 
 

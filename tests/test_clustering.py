@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from geoweave.functions import h3grid as H
 from geoweave.operators import clustering as K
 from geoweave.operators import grid
 
@@ -25,16 +24,21 @@ def synthetic_leaves(n, seed=0):
     return [(int(c), int(counts[i])) for c, i in zip(uniq, idx)]
 
 
+def parent(cell, res):
+    """The cell's ancestor: its resolution set and all finer digits unused."""
+    return cell & ~(15 << 52) | res << 52 | (1 << 3 * (15 - res)) - 1
+
+
 def brute_clusters(leaves, t):
     pyr = {}
     for c, n in leaves:
         for r in range(1, 11):
-            p = int(H.cell_to_parent(np.array([c]), r)[0])
+            p = parent(c, r)
             pyr[p] = pyr.get(p, 0) + n
     out = {}
     for c, n in leaves:
         for r in range(1, 11):
-            p = int(H.cell_to_parent(np.array([c]), r)[0])
+            p = parent(c, r)
             if pyr[p] <= t or r == 10:
                 out[p] = (r, pyr[p])
                 break

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from geoweave.functions import h3grid, wkb
+from geoweave.functions import hexgrid, wkb
 from geoweave.operators import clustering as K
 from geoweave.plans import clustering_jobs as cj
 from geoweave.plans import containment_jobs as ct
@@ -33,7 +33,7 @@ def _latest_points(root):
 def test_leaf_counts_match_numpy(spark, small):
     pl, _, x, y = _latest_points(small)
     ok = ~np.isnan(x)
-    want = collections.Counter(h3grid.latlng_to_cell(y[ok], x[ok], 10).tolist())
+    want = collections.Counter(hexgrid.cells_at(y[ok], x[ok], 10).tolist())
     got = {r["cell"]: r["place_count"] for r in cj.leaf_cell_counts(spark, small).collect()}
     assert got == dict(want)
 
