@@ -223,6 +223,12 @@ def _stored_ids(spark, path: str) -> DataFrame | None:
     return writers.read_cases(spark, path, RESULT_SCHEMA).select("id").distinct()
 
 
+def _results_path(spark: SparkSession, store: str | None, name: str, root: str) -> str:
+    """Results file of the latest release, so that totals of an older one are never taken for its own."""
+    release = tables.latest_release(tables.read_table(spark, root, tables.PLACE_RAW))
+    return writers.case_file_path(spark, store, f"{name}-{release}", root)
+
+
 def run_sweep(spark, root, cases: DataFrame, path: str) -> None:
     """Compute case totals bucket by bucket, appending each bucket's results.
 
@@ -244,7 +250,7 @@ def run_sweep(spark, root, cases: DataFrame, path: str) -> None:
 def containment_sweep(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Totals for every requested case under all four outlines, stored as CSV."""
     cases = tables.read_table(spark, root, tables.CASE_REQUEST).select("id").distinct()
-    path = writers.case_file_path(spark, store, "sweep_results", root)
+    path = _results_path(spark, store, "sweep_results", root)
     run_sweep(spark, root, cases, path)
     stored = writers.read_cases(spark, path, RESULT_SCHEMA)
     return stored.join(cases, "id", "left_semi").select("id", "outline", "total")
@@ -259,7 +265,7 @@ def pending_cases(spark: SparkSession, root: str) -> DataFrame:
 def resume_containment_sweep(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Compute only the pending cases and append them to the stored results."""
     pending = pending_cases(spark, root)
-    path = writers.case_file_path(spark, store, "resumed_results", root)
+    path = _results_path(spark, store, "resumed_results", root)
     run_sweep(spark, root, pending, path)
     stored = writers.read_cases(spark, path, RESULT_SCHEMA)
     return stored.join(pending, "id", "left_semi").select("id", "outline", "total")
@@ -268,7 +274,7 @@ def resume_containment_sweep(spark: SparkSession, root: str, store: str | None =
 def division_case_benchmark(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Each generated case with its totals under the four outlines."""
     cases = generate_division_cases(spark, root, store)
-    path = writers.case_file_path(spark, store, "benchmark_results", root)
+    path = _results_path(spark, store, "benchmark_results", root)
     run_sweep(spark, root, cases.select("id"), path)
     totals = writers.read_cases(spark, path, RESULT_SCHEMA)
     wide = totals.groupBy("id").pivot("outline", list(O.OUTLINES)).agg(F.first("total"))

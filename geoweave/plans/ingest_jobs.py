@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.functions import columns as C
-from geoweave.operators import grid, ingest
+from geoweave.operators import ingest
 from geoweave.sources import store as versioned
 from geoweave.sources import tables, writers
 
@@ -150,15 +150,26 @@ def _empty_clusters(spark, store, root):
         empty.write.mode("overwrite").partitionBy("threshold").parquet(path)
 
 
+def _spaced_bits(degrees: Column, span: int) -> Column:
+    """A coordinate as 16 bits with a zero before each, so that two of them interleave."""
+    bits = F.least(F.floor((degrees + span / 2) / span * (1 << 16)), F.lit((1 << 16) - 1)).cast("long")
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+    return bits
+
+
 def clustered_place_store(spark: SparkSession, root: str, store: str | None = None,
                           files: int | None = None) -> DataFrame:
-    """Store the imported places ordered by H3 cell, so each file covers a compact
-    area and Parquet min/max statistics on lon and lat skip files for box filters."""
-    places = import_places(spark, root)
-    keyed = places.withColumn("_key", grid.C.h3_cell(F.col("lat"), F.col("lon"), 10))
+    """Store the imported places along a curve that keeps near points together, so each file covers a
+    compact area and Parquet min/max statistics on lon and lat skip files for box filters.
+
+    Places at one point, or without one, are told apart by id and may fill several files.
+    """
+    curve = F.shiftleft(_spaced_bits(F.col("lat"), 180), 1).bitwiseOR(_spaced_bits(F.col("lon"), 360))
+    order = [F.col("_curve").asc_nulls_last(), "lon", "lat", "id"]
     n = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (keyed.repartitionByRange(n, F.col("_key").asc_nulls_last())
-               .sortWithinPartitions("_key").drop("_key"))
+    ordered = (import_places(spark, root).withColumn("_curve", curve)
+               .repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_curve"))
     path = versioned.write_version(spark, ordered, _tables_root(spark, store, root), "places_clustered")
     return spark.read.parquet(path)
 
@@ -176,14 +187,7 @@ def export_relational(spark: SparkSession, root: str, url: str, table: str, drop
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in props.items():
         reader = reader.option(k, v)
-    try:
-        existing = reader.load()
-        present = len(existing.schema.fields) > 0
-    except Exception:
-        present = False
-    if present and not drop:
-        return existing
-    w = places.write.format("jdbc").option("url", url).option("dbtable", table).mode("overwrite")
+    w = places.write.format("jdbc").option("url", url).option("dbtable", table).mode("overwrite" if drop else "ignore")
     for k, v in props.items():
         w = w.option(k, v)
     w.save()

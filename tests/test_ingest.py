@@ -129,3 +129,12 @@ def test_case_files_tell_empty_text_from_null(spark, store):
     rows = [(1, ""), (2, None), (3, ' a "b" ')]
     writers.write_cases(spark.createDataFrame(rows, "id int, label string"), store + "/cases")
     assert sorted(map(tuple, writers.read_cases(spark, store + "/cases", "id int, label string").collect())) == rows
+
+
+def test_clustered_files_cover_compact_areas(spark, root, store):
+    stored = ij.clustered_place_store(spark, root, store, files=8)
+    assert stored.count() == ij.import_places(spark, root).count()
+    boxes = stored.groupBy(F.input_file_name()).agg(
+        ((F.max("lon") - F.min("lon")) * (F.max("lat") - F.min("lat"))).alias("area"))
+    assert boxes.count() > 1
+    assert boxes.agg(F.sum("area")).first()[0] < 360 * 180
