@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.vocabulary import MARK, REMEMBERED, Vocabulary, units
+from geoweave.llm.vocabulary import MARK, Vocabulary, units
+
+#: Units whose count a worker remembers before it starts over.
+REMEMBERED = 1_000_000
 
 
 class UnitCounts(dict):

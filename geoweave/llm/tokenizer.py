@@ -3,7 +3,8 @@
 Pieces lie in a double-array trie over their UTF-8 bytes: from state ``s``, byte
 ``b`` leads to ``base[s] + b`` if that cell names ``s`` as its parent. From every
 character of a unit the trie gives all pieces that start there, and a Viterbi pass
-keeps the best way to each position. Characters that no piece covers become byte
+keeps the best way to each position. The distinct units of many texts go through both
+at once, as arrays. Characters that no piece covers become byte
 tokens. Decoding joins the bytes of the tokens and turns the marks back into spaces.
 """
 
@@ -19,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.vocabulary import MARK, REMEMBERED, Vocabulary, units
-
+from geoweave.llm.segments import best_matches, blocks, distinct_units
+from geoweave.llm.vocabulary import MARK, Vocabulary
 
+#: Ends a unit in the bytes of many; no UTF-8 text has it.
+UNIT_END = 0xFF
 #: A search that passes this many cells leaves the crowded part of the array behind.
 CROWDED = 32
 
@@ -67,53 +70,85 @@ class Trie:
                 waiting.append((base + b, child))
 
 
-class UnitTokens(dict):
-    """Token ids by unit as 32-bit numbers in bytes, worked out when first asked for."""
+class Encoder:
+    """Finds the tokens of units, with a vocabulary's trie laid out as arrays."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-        self.trie = Trie([p.encode() for p in vocabulary.pieces])
-        self.unknown = vocabulary.unknown_score
-
-    def __missing__(self, unit: str) -> bytes:
-        data = unit.replace(" ", MARK).encode()
-        base, parent, entry, scores = self.trie.base, self.trie.parent, self.trie.entry, self.vocabulary.scores
-        size = len(data)
-        best, came = [float("-inf")] * (size + 1), [(0, -1)] * (size + 1)
-        best[0], start = 0.0, 0
-        while start < size:
-            first = data[start]
-            after = start + (1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4)
-            state, single, here = 0, False, best[start]
-            for k in range(start, size):
-                step = base[state] + data[k]
-                if parent[step] != state or step == 0:
-                    break
-                state = step
-                piece = entry[state]
-                if piece >= 0:
-                    single = single or k + 1 == after
-                    if here + scores[piece] > best[k + 1]:
-                        best[k + 1], came[k + 1] = here + scores[piece], (start, piece)
-            if not single and here + self.unknown > best[after]:
-                best[after], came[after] = here + self.unknown, (start, -1)
-            start = after
-        found, end = [], size
-        while end:
-            start, piece = came[end]
-            found += [self.vocabulary.ids[piece]] if piece >= 0 else [self.vocabulary.byte_ids[b] for b in reversed(data[start:end])]
-            end = start
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[unit] = np.array(found[::-1], np.int32).tobytes()
-        return self[unit]
+        trie = Trie([p.encode() for p in vocabulary.pieces])
+        self.base, self.parent, self.entry = (np.array(x, np.int32) for x in (trie.base, trie.parent, trie.entry))
+        # An unknown character is a match with the last "piece", which has the index -1.
+        self.ids = np.array([*vocabulary.ids, -1], np.int32)
+        self.scores = np.array([*vocabulary.scores, vocabulary.unknown_score])
+        self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
+
+    def matches(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece of every match in UTF-8 text; all starts walk down the trie together."""
+        first = np.flatnonzero((data & 0xC0 != 0x80) & (data != UNIT_END)).astype(np.int32)
+        lead = data[first]
+        after = first + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+        start, at, state, single = first, first, np.zeros(len(first), np.int32), np.zeros(len(data), bool)
+        found = []
+        while len(start):
+            step = self.base[state] + data[at]
+            on = self.parent[step] == state
+            start, at, state = start[on], at[on] + 1, step[on]
+            piece = self.entry[state]
+            ends = piece >= 0
+            found.append((start[ends], at[ends], piece[ends]))
+        starts, ends, pieces = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (first, first, first)
+        width = np.zeros(len(data), np.int32)
+        width[first] = after - first
+        single[starts[ends - starts == width[starts]]] = True
+        unknown = ~single[first]
+        return (np.concatenate([starts, first[unknown]]), np.concatenate([ends, after[unknown]]),
+                np.concatenate([pieces, np.full(unknown.sum(), -1, np.int32)]))
+
+    def __call__(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all units one after another, and the number of each unit's."""
+        if not len(units):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        joined = bytes([UNIT_END]).join([*units.cast(pa.large_binary()).to_pylist(), b""])
+        data = np.frombuffer(joined.replace(b" ", MARK.encode()), np.uint8)
+        last = np.flatnonzero(data == UNIT_END)
+        begins = np.append(0, last[:-1] + 1)
+        start, end, piece = self.matches(data)
+        came = np.zeros(len(data), np.int64)
+        for best in best_matches(begins, len(data), start, end, self.scores[piece]):
+            came[end[best]] = best
+        # Walk back from all ends at once. Every byte stands for itself unless a piece ends there.
+        token = np.append(0, self.byte_ids[data[:-1] % UNIT_END])
+        chosen, inner = np.zeros(len(data), bool), np.ones(len(data), bool)
+        inner[begins] = False
+        node = last
+        while len(node):
+            match = came[node]
+            chosen[node] = True
+            whole = piece[match] >= 0
+            token[node[whole]] = self.ids[piece[match[whole]]]
+            node, low = start[match], node[~whole] - 1
+            bytes_from = start[match[~whole]]
+            while len(low := low[more := low > bytes_from]):
+                bytes_from = bytes_from[more]
+                chosen[low] = True
+                low = low - 1
+            node = node[inner[node]]
+        return token[chosen].astype(np.int32), np.add.reduceat(chosen, begins, dtype=np.int64)
 
 
 @lru_cache(maxsize=1)
-def unit_tokens(vocabulary: Vocabulary) -> UnitTokens:
-    """A worker's own table, kept from task to task."""
-    return UnitTokens(vocabulary)
+def encoder(vocabulary: Vocabulary) -> Encoder:
+    """A worker's own encoder, kept from task to task."""
+    return Encoder(vocabulary)
+
+
+def encoded(texts: list[str | None], encode: Encoder) -> pa.ListArray:
+    """The tokens of each text."""
+    found, codes, bounds = distinct_units(texts)
+    tokens, sizes = encode(found)
+    taken = sizes[codes]
+    ends = np.append(0, np.cumsum(taken))
+    from_unit = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], taken)
+    return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(tokens[from_unit + np.arange(len(from_unit))]))
 
 
 def token_bytes(vocabulary: Vocabulary) -> pa.LargeBinaryArray:
@@ -140,12 +175,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
     encoded like any other, and other columns are not read.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = unit_tokens(vocabulary)
+        encode_units = encoder(vocabulary)
         for batch in batches:
-            rows = [b"".join(map(known.__getitem__, units(t or ""))) for t in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), tokens], ["id", "tokens"])
+            texts = batch.column("text").to_pylist()
+            for part in blocks(texts):
+                ids = batch.column("id").slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays([ids, encoded(texts[part], encode_units)], ["id", "tokens"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
                .mapInArrow(encode, "id long, tokens array<int>")

@@ -11,8 +11,6 @@ MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 #: A text is encoded unit by unit: spaces or a line end, with the word after. No piece crosses into the next unit.
 UNIT = re.compile(" +[^ \n]*|\n[^ \n]*")
-#: Units whose result a worker remembers before it starts over.
-REMEMBERED = 200_000
 
 
 class Vocabulary(NamedTuple):

@@ -103,9 +103,9 @@ def test_tokens_agree_with_the_library_and_decode(docs):
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     pieces = load_vocabulary(path)
     pieces = pieces._replace(scores=tuple(max(s, -40000.0) for s in pieces.scores))
-    own, counts = tokenizer.UnitTokens(pieces), token_counts.UnitCounts(pieces)
-    for text in ("Hello  world", " a\nb\tc ", "é∂ƒ 😀 x", "thanedble ofthstthor", ""):
-        tokens = np.frombuffer(b"".join(own[u] for u in units(text)), np.int32).tolist()
+    counts = token_counts.UnitCounts(pieces)
+    texts = ["Hello  world", " a\nb\tc ", "é∂ƒ 😀 x", "thanedble ofthstthor", "", "Hello  world", "x" * 500 + "\uffff  \n "]
+    for text, tokens in zip(texts, tokenizer.encoded(texts, tokenizer.Encoder(pieces)).to_pylist(), strict=True):
         assert tokens == library.encode(text) and len(tokens) == sum(counts[u] for u in units(text))
     decoded = tokenizer.decode_documents(tokenizer.encode_documents(docs, pieces), pieces).collect()
     assert Counter((r["id"], r["text"]) for r in decoded) == Counter((r["doc_id"], r["text"] or "") for r in docs.collect())
