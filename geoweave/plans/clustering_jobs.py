@@ -160,6 +160,59 @@ def boundary_mismatches(spark, root, threshold: int = DEFAULT_THRESHOLD, k: int
                       C.hex_ewkb_4326(F.col("geometry")).alias("place_geom"))
 
 
+def _mismatch_rates(spark, root, clusters: DataFrame) -> DataFrame:
+    """Per threshold and resolution of ``clusters`` the places in their cells, and those outside the outlines.
+
+    Whether a place lies in its cell's outline does not depend on a threshold, so
+    places are tested and counted once per cell, and only the counts meet the thresholds.
+    """
+    rings = grid.cell_boundaries(clusters.select("cell").distinct()).select("cell", "boundary")
+    lon = lambda k: F.element_at("boundary", k)["x"]
+    crosses = F.exists(F.sequence(F.lit(2), F.size("boundary")), lambda k: F.abs(lon(k) - lon(k - 1)) > 180)
+    leaves = place_leaves(spark, root)
+    direct = (leaves.select("lon", "lat", F.explode(F.sequence(F.lit(1), F.lit(grid.LEAF_RES))).alias("res"))
+              .select("lon", "lat", C.h3_cell(F.col("lat"), F.col("lon"), F.col("res")).alias("cell")))
+    rings = rings.where(~crosses).checkpoint()
+    tested = (direct.join(broadcast_if_small(rings, OUTLINE_BROADCAST_ROWS), "cell").groupBy("cell").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(~C.point_in_ring(F.col("lon"), F.col("lat"), F.col("boundary"))).alias("mismatches")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    return (clusters.join(tested, "cell", "left").groupBy("threshold", F.col("res").cast("int").alias("res"))
+            .agg(total("pairs"), total("mismatches")))
+
+
+def _swept_clusters(spark, root) -> DataFrame:
+    """Clusters at every configured threshold, computed once and cut from their lineage."""
+    checkpoint_dir(spark)
+    thresholds = tables.read_table(spark, root, tables.CLUSTER_THRESHOLD)
+    return K.sweep_clusters(pyramid(spark, root), thresholds).checkpoint()
+
+
+def boundary_mismatch_rates(spark, root):
+    """At every configured threshold and resolution: places that index to a cluster cell, and how many
+    of them lie outside its planar outline. Cells across longitude 180 are left out."""
+    return _mismatch_rates(spark, root, _swept_clusters(spark, root))
+
+
+def cluster_reports(spark, root):
+    """The resolution, decile and totals reports of the clustering at every configured threshold, in one table."""
+    clusters, by = _swept_clusters(spark, root), ["threshold"]
+    thresholds = tables.read_table(spark, root, tables.CLUSTER_THRESHOLD).select(F.col("threshold").cast("int")).distinct()
+
+    def report(name, df, bucket, places, avg, low, high, cells="cells", stddev=F.lit(None), single=F.lit(None)):
+        whole = lambda c, alias: (F.col(c) if isinstance(c, str) else c).cast("long").alias(alias)
+        return df.select(F.col("threshold").cast("int").alias("threshold"), F.lit(name).alias("report"), bucket.cast("int").alias("bucket"),
+                         whole(cells, "cells"), whole(places, "places"), whole(avg, "avg_count"), whole(low, "min_count"),
+                         whole(high, "max_count"), whole(stddev, "stddev"), whole(single, "single_place_cells"))
+
+    none = F.lit(0)
+    totals = thresholds.join(K.stats_totals(clusters, by), "threshold", "left")
+    return (report("resolution", K.stats_by_resolution(clusters, by), F.col("res"), "places", "avg_per_cell", "min_per_cell", "max_per_cell")
+            .union(report("decile", K.stats_by_decile(clusters, by), F.col("decile"), "total_places", "avg_count", "min_count", "max_count"))
+            .union(report("totals", totals, none, "total_places", "avg", "min", "max", F.coalesce("total_cells", none),
+                          "stddev", F.coalesce("single_place_cells", none))))
+
+
 def materialize_clusters(spark, root, threshold: int = DEFAULT_THRESHOLD, store: str | None = None):
     """Store the clusters for one threshold (replacing only that threshold) and read them back."""
     clusters = adaptive_clusters(spark, root, threshold)
@@ -189,6 +242,8 @@ def clustering_summary(spark, root, store: str | None = None):
     totals = K.stats_totals(clusters, by)
     totals.write.mode("overwrite").parquet(reports + "/totals")
     totals = spark.read.parquet(reports + "/totals")
+    checkpoint_dir(spark)
+    _mismatch_rates(spark, root, clusters).write.mode("overwrite").parquet(reports + "/boundary_mismatches")
     g = K.gini(clusters, by)
     ov = K.overlapping_cells(clusters, by)
     table_total = latest_places(spark, root).agg(F.count(F.lit(1)).cast("long").alias("table_total"))

@@ -89,14 +89,14 @@ def _tables_root(spark, store, root):
     return writers.scope(spark, store, root) + "/tables"
 
 
-def store_table(spark: SparkSession, root: str, name: str, store: str | None = None) -> int:
-    """Validate and store one base table of the latest release; returns rows written."""
+def store_table(spark: SparkSession, root: str, name: str, release: str, store: str | None = None) -> int:
+    """Validate and store one base table of a release; returns rows written."""
     if name == "places":
-        raw = tables.latest_places_raw(spark, root)
+        raw = tables.of_release(tables.read_table(spark, root, tables.PLACE_RAW), release)
         problems = ingest.place_violations(raw)
         df = ingest.flatten_places(raw)
     elif name == "divisions":
-        raw = tables.latest_divisions_raw(spark, root)
+        raw = tables.of_release(tables.read_table(spark, root, tables.DIVISION_AREA_RAW), release)
         problems = ingest.division_violations(raw)
         df = ingest.flatten_divisions(raw)
     else:
@@ -124,7 +124,7 @@ def load_release(spark: SparkSession, root: str, names: list[str] | None = None,
     absent; a restart loads only tables that are absent.
     """
     wanted = sorted(names or ["divisions", "places"])
-    tables.latest_release(tables.read_table(spark, root, tables.PLACE_RAW))
+    release = tables.latest_release(tables.read_table(spark, root, tables.PLACE_RAW))
     troot = _tables_root(spark, store, root)
     out = []
     for name in wanted:
@@ -136,7 +136,7 @@ def load_release(spark: SparkSession, root: str, names: list[str] | None = None,
             if name == "places":
                 _empty_clusters(spark, store, root)
         try:
-            rows = store_table(spark, root, name, store)
+            rows = store_table(spark, root, name, release, store)
             out.append((name, "loaded", rows))
         except LoadError:
             out.append((name, "failed", None))

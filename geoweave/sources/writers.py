@@ -60,8 +60,9 @@ def replace_threshold(clusters: DataFrame, path: str) -> None:
 
 
 def replace_thresholds(clusters: DataFrame, path: str) -> None:
+    """As ``replace_threshold`` for all thresholds at once; a large one is split over many tasks and files."""
     (clusters.select("threshold", "cell", "res", "place_count")
-     .repartition("threshold")
+     .hint("rebalance", F.col("threshold"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("threshold").parquet(path))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from geoweave.operators import clustering as K
 from geoweave.operators import grid
+from geoweave.plans import clustering_jobs as cj
 
 
 def synthetic_leaves(n, seed=0):
@@ -137,3 +138,21 @@ def test_sweep_takes_any_number_of_thresholds(spark):
     found = K.sweep_clusters(pyramid, thresholds).collect()
     assert {r["cell"] for r in found} == {2}
     assert sorted(r["threshold"] for r in found) == list(range(3000, 5001))
+
+
+def test_reports_and_mismatch_rates_agree_with_single_threshold_jobs(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rates = {r["res"]: r for r in cj.boundary_mismatch_rates(spark, root).where("threshold = 50").collect()}
+    pairs = {r["res"]: r["count"] for r in cj.places_by_cell(spark, root, 50).groupBy("res").count().collect()}
+    wrong = cj.boundary_mismatches(spark, root, 50, k=1_000_000).groupBy("res").count().collect()
+    assert rates.keys() == pairs.keys()
+    assert all(r["mismatches"] <= r["pairs"] <= pairs[res] for res, r in rates.items())
+    assert all(rates[r["res"]]["mismatches"] <= r["count"] for r in wrong)
+    assert sum(r["pairs"] for r in rates.values()) > 0.9 * sum(pairs.values())
+
+    reports = cj.cluster_reports(spark, root).where("threshold = 50").collect()
+    total = cj.stats_totals(spark, root, 50).first()
+    for name in ("resolution", "decile", "totals"):
+        own = [r for r in reports if r["report"] == name]
+        assert sum(r["cells"] for r in own) == total["total_cells"]
+        assert sum(r["places"] for r in own) == total["total_places"]
