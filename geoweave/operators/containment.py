@@ -22,7 +22,6 @@ is partial, before any shuffle.  No geometry is copied per point.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,9 +165,3 @@ def _box_candidates(points: DataFrame, boxes: DataFrame, cell: float = 1.0,
 def bbox_pairs(points: DataFrame, areas: DataFrame, cell: float = 1.0) -> DataFrame:
     """(place_row, area_row) where the point lies in the area's vertex bounds."""
     return _box_candidates(points.select("place_row", "lon", "lat"), areas, cell).select("place_row", "area_row")
-
-
-def levels_for(n_edges: int, height: float) -> int:
-    """Band level an area with this many edges and height would use."""
-    target = max(height, 1e-9) * EDGES_PER_BAND / max(n_edges, 1)
-    return int(min(max(math.ceil(math.log2(BASE_BAND / target)), 0), MAX_LEVEL))

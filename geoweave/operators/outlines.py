@@ -41,19 +41,6 @@ def simplify_outlines(areas: DataFrame, tolerance: float = TOLERANCE, preserve:
     return out.withColumns(bounds_of(F.col("polygons")))
 
 
-def outline_areas(areas: DataFrame, outline: str) -> tuple[DataFrame, float]:
-    """The areas' outline for containment under one outline name, and its margin."""
-    if outline == "exact":
-        return areas, 0.0
-    if outline == "simplified_buffered":
-        return simplify_outlines(areas, TOLERANCE, preserve=False), MARGIN
-    if outline == "preserved":
-        return simplify_outlines(areas, TOLERANCE, preserve=True), 0.0
-    if outline == "preserved_buffered":
-        return simplify_outlines(areas, TOLERANCE, preserve=True), MARGIN
-    raise ValueError(f"unknown outline {outline!r}")
-
-
 def buffered(areas: DataFrame, margin: float = MARGIN) -> DataFrame:
     """An outline grown by ``margin``: kept as the outline plus a margin column
     and widened bounds; containment tests 'covered, or within margin of an edge'."""

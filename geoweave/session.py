@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -79,12 +78,3 @@ def store_dir(spark: SparkSession, *parts: str) -> str:
         root = checkpoint_dir(spark).rstrip("/") + "/geoweave-store"
         spark.conf.set(STORE_CONF, root)
     return "/".join([root.rstrip("/"), *parts]) if parts else root
-
-
-def local_path(path: str) -> str | None:
-    """Local file-system path of a path or file: URI, else None."""
-    if path.startswith("file:"):
-        return path[5:].lstrip("/") and "/" + path[5:].lstrip("/")
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
