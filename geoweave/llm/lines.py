@@ -1,12 +1,15 @@
-"""Removal of passages that repeat across documents, found by content-defined line chunks.
-
-Texts are cut into lines, long ones after sentences. A rolling hash over each pair of
-lines picks chunk boundaries where it is lower than at the next places on either side,
-so boundaries depend on nearby lines alone and survive shifts; any four lines in a row
-that two documents share contain one. The pair at a boundary that occurs anywhere
-earlier starts a match: the texts themselves are compared there, and the match grows
-line by line as long as they agree. What was matched, if it has some length, goes from
-the later document. The first occurrence of every line stays.
+"""Removal of passages that repeat across documents, found at content-defined anchors.
+
+Every run of 8 words has a hash, and a run is an anchor where its hash is the lowest
+of 13 neighbouring ones. Anchors so depend on nearby words alone, survive shifts and
+ignore where lines and sentences end: any 20 words in a row that two documents share
+contain one. An anchor that occurs anywhere earlier starts a match: the texts
+themselves are compared there, and the match grows word by word as long as they
+agree. What was matched goes from the later document if it has 20 words or more.
+The first occurrence of every passage stays.
+
+An anchor is compared with its first occurrence only. If that one is followed by other
+words, the passage is found by its other anchors; a short one may have none.
 """
 
 from __future__ import annotations
@@ -20,120 +23,136 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: A line with its end, or a sentence with the space after it.
-LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?:[ \t]+|\n|$|(?=[^ \t\n]))|\n|$)")
-#: Lines taken along on either side of a boundary; boundaries in a shared passage are closer than that.
-CONTEXT = 5
+from geoweave.llm.common import WORD
+from geoweave.llm.shingles import BLOCK_BYTES, mix, word_hashes
+
 #: Words that a repeated passage must have to go.
 MIN_WORDS = 20
-
-
-def lines_of(text: str) -> list[str]:
-    """The lines of a text; joined they are the text."""
-    return [x for x in LINE.findall(text) if x]
-
-
-def boundaries(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the second line of each boundary pair, and the pairs' hashes."""
-    import xxhash
-
-    own = np.array([xxhash.xxh3_64_intdigest(x.strip()) for x in lines], np.uint64)
-    pair = own[:-1] * np.uint64(0x9E3779B97F4A7C15) + own[1:]
-    pair ^= pair >> np.uint64(29)
-    pair *= np.uint64(0xBF58476D1CE4E5B9)
-    edge = np.full(1, np.iinfo(np.uint64).max, np.uint64)
-    around = np.concatenate([edge, pair, edge])
-    at = np.flatnonzero((pair <= around[:-2]) & (pair <= around[2:]))
-    return at + 1, pair[at].view(np.int64)
+#: Words of an anchor, and neighbouring runs of which the lowest is one.
+SPAN = 8
+REACH = MIN_WORDS - SPAN + 1
+#: Words compared on either side of an anchor; the next one in a shared passage is closer than that.
+CONTEXT = 32
+
+
+def word_starts(text: str) -> np.ndarray:
+    """Where each word of a text begins, and the text's end."""
+    return np.array([*(m.start() for m in re.finditer(WORD, text)), len(text)])
+
+
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All anchors of the texts: the text's number, the anchor's first word and its hash."""
+    words, bounds = word_hashes(texts, fold=False)
+    sizes = np.diff(bounds)
+    at = np.arange(len(words)) - np.repeat(bounds[:-1], sizes)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    n = len(words) - REACH + 1
+    if n < 1:
+        return owner[:0], at[:0], at[:0]
+    run = np.zeros(len(words), np.uint64)
+    for k in range(SPAN):
+        run[:len(words) - k] = run[:len(words) - k] * np.uint64(0x9E3779B97F4A7C15) + words[k:]
+    # Runs that would end in the next text are zero, so that no neighbourhood reaches over them.
+    run = np.where(at + SPAN <= sizes[owner], mix(run) | np.uint64(1), np.uint64(0))
+    least = run[:n].copy()
+    for k in range(1, REACH):
+        np.minimum(least, run[k:n + k], out=least)
+    chosen = np.zeros(len(words), np.uint64)
+    for k in range(REACH):
+        np.maximum(chosen[k:n + k], least, out=chosen[k:n + k])
+    found = np.flatnonzero((run == chosen) & (run > 0))
+    return owner[found], at[found], run[found].view(np.int64)
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spots, hashes, sizes = [], [], []
-        for text in batch.column("text").to_pylist():
-            lines = lines_of(text or "")
-            at, pair = boundaries(lines) if len(lines) > 1 else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-            spots.append(at)
-            hashes.append(pair)
-            sizes.append(len(at))
-        rows = np.repeat(np.arange(len(batch)), sizes)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(rows)), batch.column("mark").take(pa.array(rows)),
-             pa.array(np.concatenate([*spots, np.zeros(0, np.int64)]).astype(np.int32)),
-             pa.array(np.concatenate([*hashes, np.zeros(0, np.int64)]).astype(np.int64))], ["id", "mark", "at", "pair"])
+        texts = [t or b"" for t in batch.column("text").to_pylist()]
+        ends = np.cumsum([len(t) for t in texts])
+        low = 0
+        while low < len(texts):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + BLOCK_BYTES, side="right")))
+            owner, at, mark = anchors(texts[low:high])
+            rows = pa.array(owner + low)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows), batch.column("mark").take(rows), pa.array(at.astype(np.int32)), pa.array(mark)],
+                ["id", "mark", "at", "anchor"])
+            low = high
 
 
 def _excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of the earlier text around the boundaries where a later one repeats it."""
+    """The words of the earlier text around the anchors where a later one repeats it."""
     for batch in batches:
-        offsets, parts = [], []
-        for text, spots in zip(batch.column("text").to_pylist(), batch.column("spots").to_pylist(), strict=True):
-            low = max(0, min(s["theirs"] for s in spots) - CONTEXT)
-            offsets.append(low)
-            parts.append(lines_of(text)[low:max(s["theirs"] for s in spots) + CONTEXT])
+        rows, parts, lows, excerpts, last = [], [], [], [], None
+        for row, (text, spots) in enumerate(zip(batch.column("text").to_pylist(), batch.column("spots").to_pylist(), strict=True)):
+            if text != last:
+                last, starts = text, word_starts(text)
+            spots.sort(key=lambda s: s["theirs"])
+            first = 0
+            for k, spot in enumerate(spots, 1):
+                if k < len(spots) and spots[k]["theirs"] - spot["theirs"] <= SPAN + 2 * CONTEXT:
+                    continue
+                low = max(0, spots[first]["theirs"] - CONTEXT)
+                rows.append(row)
+                parts.append(spots[first:k])
+                lows.append(low)
+                excerpts.append(text[starts[low]:starts[min(len(starts) - 1, spot["theirs"] + SPAN + CONTEXT)]])
+                first = k
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("id", "mark", "spots")), pa.array(offsets, pa.int32()), pa.array(parts, pa.list_(pa.string()))],
-            ["id", "mark", "spots", "low", "lines"])
+            [batch.column("id").take(pa.array(rows, pa.int64())), batch.column("mark").take(pa.array(rows, pa.int64())),
+             pa.array(parts, pa.list_(pa.struct([("at", pa.int32()), ("theirs", pa.int32())]))),
+             pa.array(lows, pa.int32()), pa.array(excerpts, pa.string())], ["id", "mark", "spots", "low", "excerpt"])
 
 
 def without_repeats(text: str, matches: list[dict]) -> str:
     """``text`` without the passages that the excerpts in ``matches`` confirm."""
-    lines = lines_of(text)
-    gone = np.zeros(len(lines) + 1, bool)
-    plain = [x.strip() for x in lines]
-    for match in matches:
-        theirs, low = [x.strip() for x in match["lines"]], match["low"]
-        for spot in match["spots"]:
-            shift = spot["at"] - (spot["theirs"] - low)
-            same = lambda k: 0 <= k < len(plain) and 0 <= k - shift < len(theirs) and plain[k] == theirs[k - shift]
-            first = last = spot["at"]
-            if not (same(first) and same(first - 1)):
-                continue
-            while same(first - 1):
-                first -= 1
-            while same(last + 1):
-                last += 1
-            gone[first:last + 1] = True
-    turns = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)))
-    for a, b in zip(turns[::2], turns[1::2], strict=True):
-        if sum(len(x.split()) for x in lines[a:b]) < MIN_WORDS:
-            gone[a:b] = False
-    return "".join(x for x, g in zip(lines, gone, strict=False) if not g)
-
-
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"),
-                       F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
-
-
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, mark, matches)``: per document the excerpts of earlier texts that it may repeat."""
-    texts = _texts(docs, id_col, text_col)
-    found = texts.mapInArrow(_find, "id long, mark long, at int, pair long")
-    place = F.struct("id", "mark", "at")
-    first = found.groupBy("pair").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
-    later = (found.join(first, "pair").where(place != F.col("first"))
-             .groupBy("id", "mark", F.col("first.id").alias("their_id"), F.col("first.mark").alias("their_mark"))
-             .agg(F.collect_list(F.struct("at", F.col("first.at").alias("theirs"))).alias("spots")))
-    theirs = texts.dropDuplicates(["id", "mark"]).select(F.col("id").alias("their_id"), F.col("mark").alias("their_mark"), "text")
-    return (later.join(theirs, ["their_id", "their_mark"]).select("id", "mark", "spots", "text")
-            .mapInArrow(_excerpt, "id long, mark long, spots array<struct<at: int, theirs: int>>, low int, lines array<string>")
-            .groupBy("id", "mark").agg(F.collect_list(F.struct("spots", "low", "lines")).alias("matches")))
+    words, bounds = word_hashes([text.encode(), *(m["excerpt"].encode() for m in matches)], fold=False)
+    own = words[:bounds[1]]
+    gone = np.zeros(len(own), bool)
+    for match, a, b in zip(matches, bounds[1:-1], bounds[2:], strict=True):
+        theirs = words[a:b]
+        spots = np.array([(s["at"], s["at"] - s["theirs"] + match["low"]) for s in match["spots"]])
+        for shift in np.unique(spots[:, 1]):
+            at = spots[spots[:, 1] == shift, 0]
+            low = max(0, shift, at.min() - CONTEXT)
+            high = min(len(own), shift + len(theirs), at.max() + SPAN + CONTEXT)
+            same = np.concatenate([[False], own[low:high] == theirs[low - shift:high - shift], [False]])
+            turns = np.flatnonzero(same[1:] != same[:-1]) + low
+            for first, end in zip(turns[::2], turns[1::2], strict=True):
+                if end - first >= MIN_WORDS:
+                    gone[first:end] = True
+    if not gone.any():
+        return text
+    starts = word_starts(text)
+    starts[0] = 0
+    turns = np.flatnonzero(np.diff(np.concatenate([[True], ~gone, [False]]).astype(np.int8)))
+    edges = [0, *starts[turns]]
+    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with passages taken out that an earlier document has.
 
     Documents count in the order of their ids, a missing id first. Passages of at
-    least two lines and 20 words go; a copy of a whole document so ends up empty.
-    Rows with the same id and text count as one document and are all treated
-    alike. Null and empty texts stay as they are, as do all other columns.
+    least 20 words go with the white space after them; a copy of a whole document so
+    ends up empty. Rows with the same id and text count as one document and are all
+    treated alike. Null and empty texts stay as they are, as do all other columns.
     """
     others = docs.drop(text_col)
-    rest = docs.select(F.struct(*others.columns).alias("doc"), F.col(text_col).alias("text"),
-                       F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"), F.xxhash64(text_col).alias("mark"))
-    cut = (rest.join(repeated_passages(docs, id_col, text_col), ["id", "mark"], "left")
-           .select("doc", "text", "matches").mapInArrow(_rewrite, _rewritten(others)))
+    own = [F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"), F.xxhash64(text_col).alias("mark")]
+    found = (docs.select(*own, F.col(text_col).cast("binary").alias("text"))
+             .mapInArrow(_find, "id long not null, mark long not null, at int not null, anchor long not null").repartition("anchor"))
+    place = F.struct("id", "mark", "at")
+    first = found.groupBy("anchor").agg(F.min(place).alias("first"))
+    later = (found.join(first, "anchor").where(place != F.col("first"))
+             .groupBy("id", "mark", F.col("first.id").alias("their_id"), F.col("first.mark").alias("their_mark"))
+             .agg(F.collect_list(F.struct("at", F.col("first.at").alias("theirs"))).alias("spots")))
+    # Both joins below read the same columns, so that Spark deals out the texts once for the two.
+    dealt = docs.select(F.struct(*others.columns).alias("doc"), F.col(text_col).alias("text"), *own).repartition("id", "mark")
+    theirs = dealt.dropDuplicates(["id", "mark"]).select(F.col("id").alias("their_id"), F.col("mark").alias("their_mark"), "text", "doc")
+    matches = (later.join(theirs, ["their_id", "their_mark"]).select("id", "mark", "spots", "text", "doc")
+               .mapInArrow(_excerpt, "id long, mark long, spots array<struct<at: int, theirs: int>>, low int, excerpt string")
+               .groupBy("id", "mark").agg(F.collect_list(F.struct("spots", "low", "excerpt")).alias("matches")))
+    cut = dealt.join(matches, ["id", "mark"], "left").select("doc", "text", "matches").mapInArrow(_rewrite, _rewritten(others))
     return cut.select(*[F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
 
 

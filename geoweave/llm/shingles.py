@@ -29,12 +29,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return up(np.uint64(BASE)), up(np.uint64(pow(BASE, -1, 1 << 64)))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, and where each text's words begin and end.
 
-    Words are separated by ASCII white space, and A-Z count as a-z.
+    Words are separated by ASCII white space; with ``fold``, A-Z count as a-z.
     """
-    data = np.frombuffer(b"\n".join([b"", *texts, b""]).lower(), np.uint8)
+    joined = b"\n".join([b"", *texts, b""])
+    data = np.frombuffer(joined.lower() if fold else joined, np.uint8)
     size = max(BLOCK_BYTES, 1 << int(len(data) + 1).bit_length())
     power, inverse = _powers(size)
     space = (data == 32) | ((data >= 9) & (data <= 13))

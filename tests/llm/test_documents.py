@@ -89,6 +89,19 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert found == {1: f"Mine. {passage} Ends.", 2: "Other start.\nTail", 3: "", 4: None, 5: ""}
 
 
+def test_passages_of_any_sentence_length_are_found(spark):
+    """Shared passages of 50 made-up words, in one to five sentences, that begin and end within lines."""
+    rows, expected = [], {}
+    for k in range(100):
+        passage = " ".join(f"p{k}x{j}" + "." * ((j + 7) % (50 // (k % 5 + 1)) == 0) for j in range(50))
+        for copy in range(2):
+            mine = [" ".join(f"{side}{k}x{copy}x{j}" for j in range(9)) for side in "ab"]
+            rows.append((len(rows), f"{mine[0]} {passage} {mine[1]}"))
+            expected[rows[-1][0]] = f"{mine[0]} {mine[1]}" if copy else rows[-1][1]
+    found = lines.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(map(tuple, found.collect())) == expected
+
+
 def test_tokens_agree_with_the_library_and_decode(docs):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as model_pb2
