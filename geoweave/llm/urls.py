@@ -2,16 +2,21 @@
 
 Explicit rules decide first. An address without a rule takes the decision of its
 aliases: all addresses that redirects and canonical links connect, found as
-connected components. Among aliases one explicit allow outweighs any block.
+connected components. Among aliases one explicit allow outweighs any block. The rules judge every
+address that a link names, whether or not there is a page for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoweave.llm.common import materialize
 from geoweave.llm.components import connected_components
 
 
@@ -66,12 +71,24 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
     return found
 
 
-def alias_links(pages: DataFrame) -> DataFrame:
-    """``(src, dst)``: each page's address to its home address, and to those its HTML names."""
-    named = F.array(*[F.regexp_extract(F.coalesce("html", F.lit("")), p, 1) for p in LINKS])
-    whole = F.transform(F.filter(named, lambda u: u.contains("://")), home_address)
-    return (pages.where(F.col("url").contains("://"))
-            .select(F.col("url").alias("src"), F.explode(F.array_union(F.array(home_address(F.col("url"))), whole)).alias("dst")))
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each address with the full form of those that its page names; malformed ones are left out."""
+    for batch in batches:
+        found = []
+        for src, named in zip(batch.column("src").to_pylist(), batch.column("named").to_pylist(), strict=True):
+            for link in named:
+                try:
+                    found.append((src, urljoin(src, link)))
+                except ValueError:
+                    continue
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], ["src", "dst"])
+
+
+def named_links(pages: DataFrame) -> DataFrame:
+    """``(src, dst)``: each page's address and the full addresses that its HTML names for it."""
+    named = F.flatten(F.array(*[F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(p), 1) for p in LINKS]))
+    return (pages.where(F.col("url").contains("://")).select(F.col("url").alias("src"), named.alias("named"))
+            .where(F.size("named") > 0).mapInArrow(_resolve, "src string, dst string").where(F.col("dst").contains("://")))
 
 
 def url_verdicts(pages: DataFrame, links: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -83,11 +100,15 @@ def url_verdicts(pages: DataFrame, links: DataFrame | None = None, rules: tuple[
     address that neither rules nor aliases decide is allowed. Other columns are
     ignored.
     """
-    edges = alias_links(pages) if links is None else alias_links(pages).union(links.select("src", "dst"))
+    named = materialize(named_links(pages) if links is None else named_links(pages).union(links.select("src", "dst")))
+    ends = named.select(F.explode(F.array("src", "dst")).alias("node"))
+    address = pages.select(F.col("url").alias("node")).union(ends).where(F.col("node").contains("://"))
+    edges = named.union(address.select("node", home_address(F.col("node"))))
     judged = (pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
               .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
     alias = connected_components(edges)
-    explicit = judged.where("found is not null").select(F.col("url").alias("node"), F.col("found.verdict").alias("verdict")).distinct()
+    found = matching_rule(host_of(F.col("node")), path_of(F.col("node")), rules)
+    explicit = address.select("node", found["verdict"].alias("verdict")).where("verdict is not null").distinct()
     # "allow" sorts before "block", so the least verdict gives allow its precedence.
     spread = explicit.join(alias, "node").groupBy("component").agg(F.min("verdict").alias("inherited"))
     inherited = alias.join(spread, "component").select(F.col("node").alias("url"), "inherited")

@@ -22,6 +22,15 @@ def test_block_decisions_follow_links_and_allow_comes_first(spark):
     assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "allow"}
 
 
+def test_rules_judge_link_targets_without_a_page(spark):
+    page = lambda to: f'<link rel="canonical" href="{to}">'
+    rows = [(1, "http://a.org/x", page("http://bad.net/es/1")), (2, "http://bad.net/de/2", page("../es/2?a=b")), (3, "http://b.org/3", None),
+            (4, "http://c.org/4", page("http://[bad")), (5, "http://d.org/5", page("http://bad.net/fr/5")), (6, "http://e.org/6", page("/7"))]
+    links = spark.createDataFrame([("http://b.org/3", "http://bad.net/fr/3"), ("http://d.org/5", "http://good.com/5")], "src string, dst string")
+    found = urls.url_verdicts(spark.createDataFrame(rows, "page_id long, url string, html string"), links).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow"}
+
+
 def test_vector_links(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(20, 8))
