@@ -1,6 +1,8 @@
 """Scores documents with a recurrent language model and a smoothed word-count model.
 
-Word counts cover all training documents. The recurrent model knows the most frequent
+Both learn from all training documents. The recurrent model is fitted in passes: every
+partition goes on from the shared weights over its own documents, and the weights that
+come out are averaged by the number of tokens behind them. The recurrent model knows the most frequent
 words; any other is read as "unknown", and its own share among the unknown words comes
 from the counts, so that every text has a proper log chance. Counts of frequent words
 go to every task: a word counts as frequent above one in 131,072 tokens, so there can be
@@ -23,8 +25,8 @@ from geoweave.llm.common import materialize
 
 #: A word is frequent if it makes up more than this part of all tokens.
 FREQUENT = 1 / (1 << 17)
-#: Documents that fit the recurrent model's weights, drawn at random from all training documents.
-TRAINING_DOCUMENTS = 2000
+#: Times that the recurrent model reads the training documents, and parts in which its weights are averaged.
+PASSES, PARTS = 3, 32
 #: Distinct words a task gathers before it passes their counts on.
 GATHERED = 500_000
 HELD_OUT_OF, HELD_OUT = 7, 2
@@ -48,6 +50,34 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def _average(table: pa.Table) -> pa.Table:
+    """The average of one part of all partitions' weights."""
+    sizes = table.column("n").to_pylist()
+    total = sum(np.frombuffer(w.as_py(), np.float32) * np.float64(n) for w, n in zip(table.column("weights"), sizes, strict=True))
+    return pa.table({"part": table.column("part")[:1], "n": pa.array([sum(sizes)], pa.int64()),
+                     "weights": pa.array([(total / sum(sizes)).astype(np.float32).tobytes()], pa.binary())})
+
+
+def _one_pass(coded: DataFrame, model: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The average of the weights to which each partition's documents lead from ``model``."""
+    start = coded.sparkSession.sparkContext.broadcast(model)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = recurrent.fitted(start.value, (np.frombuffer(t, np.int16) for b in batches for t in b.column("tokens").to_pylist()))
+        if n:
+            parts = np.array_split(np.concatenate([v.ravel() for v in found.values()]), PARTS)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([n] * PARTS, pa.int64()),
+                                              pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "n", "weights"])
+
+    schema = "part int, n long, weights binary"
+    means = sorted(coded.mapInArrow(fit, schema).groupBy("part").applyInArrow(_average, schema).collect())
+    if not means:
+        return model
+    flat = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in means])
+    cuts = np.cumsum([v.size for v in model.values()])[:-1]
+    return {k: x.reshape(v.shape) for (k, v), x in zip(model.items(), np.split(flat, cuts), strict=True)}
+
+
 def language_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs`` its length in tokens and log10 chances under both models.
 
@@ -76,28 +106,36 @@ def language_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shares = np.zeros(recurrent.WORDS)
     shares[:2], shares[2:known + 2] = (ends, unknown_tokens), times[1:known + 1]
 
-    def tokens(text: bytes | None) -> np.ndarray:
-        return np.array(list(map(rank.get, _words(text), repeat(len(times)))))
+    words = docs.sparkSession.sparkContext.broadcast((rank, times, token))
 
-    rows = learned.count()
-    sample = learned.sample(min(1.0, 1.5 * TRAINING_DOCUMENTS / max(rows, 1)), seed=3).limit(TRAINING_DOCUMENTS)
-    model = recurrent.train([token[tokens(r["text"])] for r in sample.toLocalIterator()], shares)
-    shared = docs.sparkSession.sparkContext.broadcast((rank, times, token, model))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank, times, token = words.value
+        for batch in batches:
+            coded = [token[list(map(rank.get, _words(t), repeat(len(times))))].astype(np.int16).tobytes()
+                     for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(coded, pa.binary())], ["tokens"])
+
+    # Small partitions are read together: each needs enough text to lead the weights anywhere.
+    coded = materialize(learned.mapInArrow(encode, "tokens binary")).coalesce(max(1, all_tokens // recurrent.BLOCK))
+    model = recurrent.initial(shares)
+    for _ in range(PASSES):
+        model = _one_pass(coded, model)
+    weights = docs.sparkSession.sparkContext.broadcast(model)
     base_total, unknown_total = np.log10(all_tokens + distinct + 1), np.log10(unknown_tokens + unknown_words + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank, times, token, model = shared.value
+        (rank, times, token), model = words.value, weights.value
         log = np.append(np.log10(times + 1), 0.0)
         for batch in batches:
             if not len(batch):
                 continue
             ranks, sizes, rare = [], [], []
             for text in batch.column("text").to_pylist():
-                words = _words(text)
-                found = np.array(list(map(rank.get, words, repeat(len(times)))))
+                own = _words(text)
+                found = np.array(list(map(rank.get, own, repeat(len(times)))))
                 ranks.append(found.astype(np.int32))
-                sizes.append(len(words))
-                rare.append([words[k] for k in np.flatnonzero(found == len(times))])
+                sizes.append(len(own))
+                rare.append([own[k] for k in np.flatnonzero(found == len(times))])
             flat, sizes = np.concatenate(ranks), np.array(sizes)
             starts = np.cumsum(sizes) - sizes
             read = token[flat]

@@ -9,11 +9,15 @@ and is what the first word is predicted from.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
-STATE, CLASSES, PER_CLASS = 16, 32, 32
+STATE, CLASSES, PER_CLASS = 16, 64, 64
 WORDS = CLASSES * PER_CLASS
-STREAMS, WINDOW, EPOCHS, RATE = 64, 32, 3, 0.01
+WINDOW, RATE = 32, 0.01
+#: Tokens gathered before they are learned, side by side in at most so many streams of so many windows or more.
+BLOCK, STREAMS, WINDOWS = 1 << 20, 256, 32
 #: States gathered before their words are scored.
 BUFFER = 1 << 16
 
@@ -87,7 +91,7 @@ def _window_gradients(p: dict, tokens: np.ndarray, h: np.ndarray) -> tuple[dict,
         steps.append((goes_on, before, *gates))
         states.append(h)
     outer = word_scores(p, np.concatenate(states), tokens[:, 1:].T.ravel(), grads).reshape(len(steps), len(h), STATE)
-    later = np.zeros_like(h)
+    later, inputs = np.zeros_like(h), []
     for t in reversed(range(len(steps))):
         goes_on, before, z, r, n, u = steps[t]
         d = outer[t] + later
@@ -95,32 +99,49 @@ def _window_gradients(p: dict, tokens: np.ndarray, h: np.ndarray) -> tuple[dict,
         dz, dr = d * (before - n) * z * (1 - z), dn * u * r * (1 - r)
         through = np.concatenate([dz, dr, dn * r], axis=1)
         grads["state"] += before.T @ through
-        np.add.at(grads["inputs"], tokens[:, t], np.concatenate([dz, dr, dn], axis=1))
+        inputs.append(np.concatenate([dz, dr, dn], axis=1))
         later = (d * z + through @ p["state"].T) * goes_on
+    read = tokens[:, -2::-1].T.ravel()
+    order = np.argsort(read, kind="stable")
+    word, first = np.unique(read[order], return_index=True)
+    grads["inputs"][word] = np.add.reduceat(np.concatenate(inputs)[order], first)
     return grads, h
 
 
-def train(documents: list[np.ndarray], counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Parameters fitted to documents given as token arrays that each end in 0."""
-    p = initial(counts)
-    flat = np.concatenate([np.zeros(1, np.int64), *documents])
-    length = len(flat) // STREAMS
-    if length < 2:
-        return p
-    streams = flat[:length * STREAMS].reshape(STREAMS, length)
+def _blocks(documents: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The documents' tokens in blocks that each begin with the end of a document."""
+    held, size = [np.zeros(1, np.int64)], 1
+    for tokens in documents:
+        held.append(tokens)
+        size += len(tokens)
+        if size >= BLOCK:
+            yield np.concatenate(held)
+            held, size = [np.zeros(1, np.int64)], 1
+    if size > 1:
+        yield np.concatenate(held)
+
+
+def fitted(p: dict, documents: Iterable[np.ndarray]) -> tuple[dict[str, np.ndarray], int]:
+    """The parameters after one pass from ``p`` over documents, token arrays that each end in 0, and their tokens' number."""
+    p = {k: v.copy() for k, v in p.items()}
     mean, spread = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    turn = 0
-    for _ in range(EPOCHS):
-        h = np.zeros((STREAMS, STATE), np.float32)
-        for low in range(0, length - 1, WINDOW):
+    turn = seen = 0
+    for flat in _blocks(documents):
+        seen += len(flat) - 1
+        count = min(STREAMS, max(1, len(flat) // (WINDOW * WINDOWS)))
+        length = -(-(len(flat) - 1) // count)
+        flat = np.pad(flat, (0, count * length + 1 - len(flat)))
+        streams = flat[np.arange(count)[:, None] * length + np.arange(length + 1)]
+        h = np.zeros((count, STATE), np.float32)
+        for low in range(0, length, WINDOW):
             grads, h = _window_gradients(p, streams[:, low:low + WINDOW + 1], h)
             turn += 1
             for k, g in grads.items():
-                g /= STREAMS * WINDOW
+                g /= count * WINDOW
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 spread[k] = 0.99 * spread[k] + 0.01 * g * g
                 p[k] -= RATE * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(spread[k] / (1 - 0.99**turn)) + 1e-8)
-    return {k: v.astype(np.float32) for k, v in p.items()}
+    return p, seen
 
 
 def document_scores(p: dict, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -142,3 +142,15 @@ def test_language_model(docs):
     nudge = np.zeros_like(slope)
     nudge[3, 40] = 1e-5
     assert slope[3, 40] == pytest.approx((loss(p["state"] + nudge) - loss(p["state"] - nudge)) / 2e-5, abs=1e-5)
+
+
+def test_every_partition_shapes_the_language_model(spark):
+    draw = np.random.default_rng(4)
+    given = [np.append(draw.integers(1, 9, draw.integers(0, 6)), 0).astype(np.int16) for _ in range(3000)]
+    coded = spark.createDataFrame([(bytearray(t.tobytes()),) for t in given], "tokens binary")
+    start = recurrent.initial(np.ones(recurrent.WORDS))
+    parts = [recurrent.fitted(start, [np.frombuffer(r["tokens"], np.int16) for r in rows]) for rows in coded.rdd.glom().collect()]
+    assert len(parts) > 1 and sum(n for _, n in parts) == sum(map(len, given))
+    found = language_model._one_pass(coded, start)
+    for name, value in found.items():
+        assert np.allclose(value, sum(p[name] * n for p, n in parts) / sum(n for _, n in parts), atol=1e-3)
