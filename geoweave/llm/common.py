@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoweave.session import checkpoint_dir
@@ -19,6 +19,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_order(df: DataFrame, order: list[Column], place: str) -> DataFrame:
+    """``df`` with each row's place, from 1, in a total order.
+
+    Rows are dealt out by ranges of the order and sorted there; what stands in earlier
+    ranges is one number for each of them.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = materialize(df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+                        .withColumn("_at", F.monotonically_increasing_id()))
+    part, at = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (dealt.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
+             .select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")))
+    return (dealt.join(F.broadcast(sizes), part == F.col("part"))  # at most one row per range
+            .withColumn(place, F.col("before") + at + 1).drop("_at", "part", "before"))
+
+
 def word_count(text: Column) -> Column:
     """Words of a text; null counts as empty."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import language_model, lines, mixing, near_duplicates, quality, token_counts, tokenizer, urls, vectors
+from geoweave.llm import (
+    exact_duplicates,
+    fill_in_middle,
+    language_model,
+    lines,
+    mixing,
+    near_duplicates,
+    quality,
+    resampling,
+    token_counts,
+    tokenizer,
+    urls,
+    vectors,
+)
 from geoweave.llm.vocabulary import Vocabulary, load_vocabulary
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -76,3 +89,24 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log chance of every document under a language model learned from the others."""
     return language_model.language_scores(spark.read.parquet(f"{tables_dir}/documents.parquet")).withColumnRenamed("id", "doc_id")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight and score of every document by its likeness to the benchmark texts, and the rank of those drawn."""
+    docs, target = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return resampling.resampled(docs, target).withColumnRenamed("id", "doc_id")
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equal texts among all documents, and which document of each group stays."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return exact_duplicates.exact_duplicate_groups(docs).withColumnRenamed("id", "doc_id")
+
+
+def documents_with_middle_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with digests of the new text and of the one restored from it."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    restored = fill_in_middle.restored_text(F.col("text"), F.col("form"))
+    return (fill_in_middle.fill_in_middle(docs)
+            .select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("sha256").alias("output_sha256"),
+                    restored["sha256"].alias("restored_sha256")))
