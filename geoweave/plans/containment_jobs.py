@@ -10,6 +10,7 @@ from geoweave.operators import containment as CT
 from geoweave.operators import ingest
 from geoweave.operators import outlines as O
 from geoweave.plans.base import latest_divisions, latest_places
+from geoweave.session import checkpoint_dir
 from geoweave.sources import tables, writers
 
 CASE_BUCKETS = 4
@@ -48,17 +49,17 @@ def _outline_pairs(spark, root, outlines, areas: DataFrame | None = None) -> Dat
     """(place_row, place_id, area_row, division_id, outline) covered pairs for
     several outlines at once: one band join over all outline shapes.
 
-    The outline shapes are one row per area and outline, so they are
-    persisted: the band-level pass and the join then share one run of the
-    decoding and simplification.
+    The outline shapes, one row per area and outline, are checkpointed: all
+    passes over them share one run of the decoding and simplification.
     """
     places = place_points(spark, root).select("place_row", F.col("id").alias("place_id"), "lon", "lat")
     areas = area_rows(spark, root) if areas is None else areas
     shapes = O.outline_shapes(areas, outlines).join(
         areas.select("area_row", F.col("id").alias("division_id")), "area_row")
     keyed = shapes.select("shape_row", "area_row", "outline", "division_id", "margin", "polygons",
-                          "xmin", "ymin", "xmax", "ymax").persist()
-    covered = CT.covered_pairs(places, keyed.withColumnRenamed("area_row", "source_row")
+                          "xmin", "ymin", "xmax", "ymax")
+    checkpoint_dir(spark)
+    covered = CT.covered_pairs(places, keyed.checkpoint().withColumnRenamed("area_row", "source_row")
                                .withColumnRenamed("shape_row", "area_row"),
                                point_cols=("place_id",), area_cols=("source_row", "outline", "division_id"))
     return covered.select("place_row", "place_id", F.col("source_row").alias("area_row"), "division_id", "outline")
@@ -83,11 +84,9 @@ def places_in_preserved_buffered(spark: SparkSession, root: str) -> DataFrame:
 
 def bbox_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs whose point lies in the area's vertex bounds."""
-    places = place_points(spark, root)
-    areas = area_rows(spark, root)
-    pairs = CT.bbox_pairs(places, areas)
-    return (pairs.join(places.select("place_row", F.col("id").alias("place_id")), "place_row")
-            .join(areas.select("area_row", F.col("id").alias("division_id")), "area_row")
+    places = place_points(spark, root).withColumnRenamed("id", "place_id")
+    areas = area_rows(spark, root).withColumn("division_id", F.col("id"))
+    return (CT.bbox_pairs(places, areas, point_cols=("place_id",), area_cols=("division_id",))
             .select("place_id", "division_id"))
 
 
@@ -132,14 +131,13 @@ def default_case_id(spark, root) -> str | None:
 def division_case_places(spark: SparkSession, root: str, id: str | None = None) -> DataFrame:
     """Places covered by one area id, with details of both sides."""
     case_id = id if id is not None else default_case_id(spark, root)
-    places = place_points(spark, root)
-    areas = area_rows(spark, root).where(F.col("id") == F.lit(case_id))
-    covered = CT.covered_pairs(places, areas.where(F.col("polygons").isNotNull()), 0.0)
-    return (covered.join(places, "place_row")
-            .join(areas.select("area_row", F.col("id").alias("division_id"),
-                               F.col("name").alias("division_name"), "class"), "area_row")
-            .select(F.col("id").alias("place_id"), "name", "basic_category", "lon", "lat",
-                    "division_id", "division_name", "class"))
+    places = place_points(spark, root).withColumns({"place_id": F.col("id"), "point": F.struct("lon", "lat")})
+    areas = area_rows(spark, root).where(F.col("id") == F.lit(case_id)).withColumns(
+        {"division_id": F.col("id"), "division_name": F.col("name")})
+    covered = CT.covered_pairs(places, areas, 0.0, ("place_id", "name", "basic_category", "point"),
+                               ("division_id", "division_name", "class"))
+    return covered.select("place_id", "name", "basic_category", "point.lon", "point.lat",
+                          "division_id", "division_name", "class")
 
 
 def division_case_count(spark: SparkSession, root: str, id: str | None = None,

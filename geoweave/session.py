@@ -31,15 +31,17 @@ def build_session(master: str | None = None, app: str = "geoweave",
     return b.getOrCreate()
 
 
-def spread(df, min_partitions: int | None = None):
-    """Round-robin the rows over at least the session's cores when the scan
-    gives fewer partitions (a small file is one split), so Python batch work
-    runs in parallel.  Larger inputs already have enough splits and are left
-    as they are, with no extra shuffle."""
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+def spread(df):
+    """Round-robin the rows over the session's cores when ``df`` is small (a small file
+    is one split), so Python batch work runs in parallel.  Larger inputs have
+    enough splits and are left as they are, with no extra shuffle.  Only the
+    planner's size estimate is read; no job runs."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size < cores * split else df
 
 
 def broadcast_if_small(df, max_rows: int):
