@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,16 @@ def _outline_udf(geometry: pa.Array) -> pa.Array:
     return wkb.decode_polygons(geometry)
 
 
+BOUNDS_STRUCT = T.StructType([T.StructField(c, T.DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax")])
+
+
+@F.arrow_udf(BOUNDS_STRUCT)
+def _bounds_udf(geometry: pa.Array) -> pa.Array:
+    points, outlines = wkb.point_columns(geometry), wkb.decode_polygons(geometry)
+    return pa.StructArray.from_arrays([pc.coalesce(points.field(p), outlines.field(c))
+                                       for p, c in zip(("lon", "lat") * 2, BOUNDS_STRUCT.names, strict=True)], BOUNDS_STRUCT.names)
+
+
 @F.arrow_udf(T.BinaryType())
 def _little_endian_udf(geometry: pa.Array) -> pa.Array:
     return wkb.to_little_endian(geometry)
@@ -137,6 +148,7 @@ def _boundary_udf(cell: pa.Array) -> pa.Array:
 # would decode and index the geometry again.
 _point_once = _point_udf.asNondeterministic()
 _outline_once = _outline_udf.asNondeterministic()
+_bounds_once = _bounds_udf.asNondeterministic()
 _cell_once = _cell_udf.asNondeterministic()
 
 
@@ -150,6 +162,11 @@ def outline_of(geometry: Column) -> Column:
     return _outline_once(geometry)
 
 
+def bounds_of(geometry: Column) -> Column:
+    """Struct(xmin, ymin, xmax, ymax) of a point's or outline's vertices, from WKB."""
+    return _bounds_once(geometry)
+
+
 def hex_wkb(geometry: Column) -> Column:
     """Upper-case hex of the geometry as little-endian WKB."""
     return F.upper(F.hex(_little_endian_udf(geometry)))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geoweave.functions import columns as C
 
@@ -14,6 +13,7 @@ PLACE_COLUMNS = ["id", "geometry", "name", "primary_country", "primary_region",
 DIVISION_COLUMNS = ["id", "geometry", "osm_id", "name", "class", "subtype", "country", "region",
                     "admin_level", "division_id", "sources", "bbox", "polygons",
                     "xmin", "ymin", "xmax", "ymax"]
+OUTLINE_COLUMNS = ("polygons", "xmin", "ymin", "xmax", "ymax")
 
 
 def strip_nul(c: Column) -> Column:
@@ -51,8 +51,8 @@ def with_point(df: DataFrame, geometry: str = "geometry") -> DataFrame:
     }).drop("_pt")
 
 
-def flatten_places(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Raw place records to the 13 table columns plus lon and lat."""
+def flatten_places(raw: DataFrame, keep: tuple[str, ...] = (), typed: bool = False) -> DataFrame:
+    """Raw place records to the 13 table columns plus lon and lat, and with ``typed`` the geometry's type."""
     pt = C.point_of(F.col("geometry"))
     cols = [
         strip_nul(F.col("id")).alias("id"),
@@ -70,11 +70,13 @@ def flatten_places(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         nested_to_json(F.col("bbox")).alias("bbox"),
         pt.getField("lon").alias("lon"),
         pt.getField("lat").alias("lat"),
+        pt.getField("geometry_type").alias("geometry_type"),
     ]
-    return raw.select(*cols, *[F.col(k) for k in keep])
+    flat = raw.select(*cols, *[F.col(k) for k in keep])
+    return flat if typed else flat.drop("geometry_type")
 
 
-def flatten_divisions(raw: DataFrame) -> DataFrame:
+def flatten_divisions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw division areas to the divisions table with outline arrays and bounds."""
     o = C.outline_of(F.col("geometry"))
     return raw.select(
@@ -91,7 +93,8 @@ def flatten_divisions(raw: DataFrame) -> DataFrame:
         nested_to_json(F.col("sources")).alias("sources"),
         nested_to_json(F.col("bbox")).alias("bbox"),
         o.alias("_o"),
-    ).select(*[c for c in DIVISION_COLUMNS if c not in ("polygons", "xmin", "ymin", "xmax", "ymax")],
+        *keep,
+    ).select(*keep, *[c for c in DIVISION_COLUMNS if c not in OUTLINE_COLUMNS],
              F.col("_o.polygons").alias("polygons"), F.col("_o.xmin").alias("xmin"),
              F.col("_o.ymin").alias("ymin"), F.col("_o.xmax").alias("xmax"),
              F.col("_o.ymax").alias("ymax"))
@@ -105,33 +108,50 @@ def division_outlines(raw: DataFrame) -> DataFrame:
         "_o.xmin", "_o.ymin", "_o.xmax", "_o.ymax")
 
 
-CHECK_SCHEMA = T.StructType([
-    T.StructField("problem", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("rows", T.LongType()),
-])
+def violations(df: DataFrame, not_point: Column | None = None) -> DataFrame:
+    """null_id, duplicate_id and, given the test for it, not_point rows; ids compare exactly.
 
+    One row per id carries all of its problems, so the table is read once.
+    """
+    bad = F.count_if(not_point) if not_point is not None else F.lit(0)
+    row = lambda problem, count: F.struct(F.lit(problem).alias("problem"), "id", count.alias("rows"))
+    rows, missing = F.col("rows"), F.col("id").isNull()
+    problems = F.array(F.when(missing, row("null_id", rows)), F.when(~missing & (rows > 1), row("duplicate_id", rows)),
+                       F.when(F.col("bad") > 0, row("not_point", F.col("bad"))))
+    return (df.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), bad.cast("long").alias("bad"))
+            .select(F.explode(F.array_compact(problems)).alias("p")).select("p.*"))
 
-def key_violations(df: DataFrame) -> DataFrame:
-    """null_id and duplicate_id rows; exact id comparison."""
-    null_ids = (df.where(F.col("id").isNull()).agg(F.count(F.lit(1)).alias("rows"))
-                .where(F.col("rows") > 0)
-                .select(F.lit("null_id").alias("problem"), F.lit(None).cast("string").alias("id"), "rows"))
-    dups = (df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1)
-            .select(F.lit("duplicate_id").alias("problem"), "id", "rows"))
-    return null_ids.unionByName(dups)
+
+def is_not_point() -> Column:
+    """Whether a row has a geometry of another type than Point."""
+    return F.col("geometry").isNotNull() & ~F.coalesce(F.col("geometry_type") == "Point", F.lit(False))
 
 
 def place_violations(raw_latest: DataFrame) -> DataFrame:
     """Problems that make a places load fail: keys and non-Point geometry."""
-    typed = with_point(raw_latest.select("id", "geometry"))
-    not_point = (typed.where(F.col("geometry").isNotNull()
-                             & (F.col("geometry_type").isNull() | (F.col("geometry_type") != "Point")))
-                 .groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit("not_point").alias("problem"), "id", "rows"))
-    return key_violations(raw_latest.select("id")).unionByName(not_point)
+    return violations(with_point(raw_latest.select("id", "geometry")), is_not_point())
 
 
 def division_violations(raw_latest: DataFrame) -> DataFrame:
-    return key_violations(raw_latest.select("id"))
+    return violations(raw_latest.select("id"))
+
+
+def with_reason(places: DataFrame) -> DataFrame:
+    """Flattened places with the first ``reason`` that keeps a row from being loaded, or null.
+
+    Of an id's rows that have a Point or no geometry, the one with the greatest confidence
+    is kept; null counts lowest. Rows are compared whole among ties, so reruns choose alike.
+    """
+    own = F.when(F.col("id").isNull(), "null_id").when(is_not_point(), "not_point")
+    # Rows that already have a reason are not compared, so they are spread by their content.
+    content = F.xxhash64("geometry", "name", "sources", "websites", "confidence")
+    best = Window.partitionBy("reason", F.coalesce(F.when(F.col("reason").isNull(), F.col("id")), content.cast("string"))) \
+        .orderBy(F.desc_nulls_last("confidence"), content)
+    return (places.withColumn("reason", own).withColumn("_place", F.row_number().over(best))
+            .withColumn("reason", F.when(F.col("_place") > 1, F.coalesce("reason", F.lit("duplicate_id"))).otherwise(F.col("reason")))
+            .drop("_place"))
+
+
+def null_counts(flat: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """Rows per combination of ``keys``, and in the array ``nulls`` how many have a null in each column."""
+    return flat.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.count_if(F.col(c).isNull()) for c in columns]).alias("nulls"))

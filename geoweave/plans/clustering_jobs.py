@@ -16,6 +16,7 @@ from geoweave.operators import grid
 from geoweave.plans.base import (DEFAULT_THRESHOLD, distinct_leaves, latest_places, leaf_counts,
                                  place_leaves, pyramid)
 from geoweave.session import broadcast_if_small, checkpoint_dir
+from geoweave.sources import store as versioned
 from geoweave.sources import tables, writers
 
 # Row limits for broadcasting the clusters: (cell, place_count) rows are
@@ -215,19 +216,20 @@ def cluster_reports(spark, root):
 
 def materialize_clusters(spark, root, threshold: int = DEFAULT_THRESHOLD, store: str | None = None):
     """Store the clusters for one threshold (replacing only that threshold) and read them back."""
-    clusters = adaptive_clusters(spark, root, threshold)
+    clusters = adaptive_clusters(spark, root, threshold).withColumn("threshold", F.lit(int(threshold)))
     path = writers.cluster_table_path(spark, store, root)
-    writers.replace_threshold(clusters.withColumn("threshold", F.lit(int(threshold))), path)
-    return writers.read_threshold(spark, path, threshold)
+    versioned.replace_thresholds(spark, clusters, [threshold], path)
+    return versioned.read_thresholds(spark, [threshold], path).drop("threshold")
 
 
 def threshold_sweep(spark, root, store: str | None = None):
     """Clusters at every configured threshold in one job, stored per threshold."""
     thresholds = tables.read_table(spark, root, tables.CLUSTER_THRESHOLD)
+    wanted = [r[0] for r in thresholds.select("threshold").distinct().collect()]  # the configured list
     sweep = K.sweep_clusters(pyramid(spark, root), thresholds)
     path = writers.cluster_table_path(spark, store, root)
-    writers.replace_thresholds(sweep, path)
-    return writers.read_all_thresholds(spark, path, thresholds)
+    versioned.replace_thresholds(spark, sweep, wanted, path)
+    return versioned.read_thresholds(spark, wanted, path)
 
 
 def clustering_summary(spark, root, store: str | None = None):
@@ -237,13 +239,13 @@ def clustering_summary(spark, root, store: str | None = None):
     by = ["threshold"]
     spark_t = thresholds.select(F.col("threshold").cast("int")).distinct()
     reports = writers.report_path(spark, store, root)
-    K.stats_by_resolution(clusters, by).write.mode("overwrite").parquet(reports + "/by_resolution")
-    K.stats_by_decile(clusters, by).write.mode("overwrite").parquet(reports + "/by_decile")
+    K.stats_by_resolution(clusters, by).write.parquet(reports + "/by_resolution")
+    K.stats_by_decile(clusters, by).write.parquet(reports + "/by_decile")
     totals = K.stats_totals(clusters, by)
-    totals.write.mode("overwrite").parquet(reports + "/totals")
+    totals.write.parquet(reports + "/totals")
     totals = spark.read.parquet(reports + "/totals")
     checkpoint_dir(spark)
-    _mismatch_rates(spark, root, clusters).write.mode("overwrite").parquet(reports + "/boundary_mismatches")
+    _mismatch_rates(spark, root, clusters).write.parquet(reports + "/boundary_mismatches")
     g = K.gini(clusters, by)
     ov = K.overlapping_cells(clusters, by)
     table_total = latest_places(spark, root).agg(F.count(F.lit(1)).cast("long").alias("table_total"))
@@ -268,7 +270,7 @@ def threshold_cases(spark, root, store: str | None = None):
     from pyspark.sql import Window
     numbered = t.select(F.row_number().over(Window.orderBy("threshold")).cast("int").alias("id"),
                         F.col("threshold").cast("int"))
-    path = writers.case_file_path(spark, store, "threshold_cases", root)
+    path = writers.new_case_file_path(spark, store, "threshold_cases", root)
     writers.write_cases(numbered, path)
     return writers.read_cases(spark, path, "id int, threshold int")
 

@@ -13,15 +13,20 @@ from geoweave.plans.base import latest_divisions, latest_places
 from geoweave.session import checkpoint_dir
 from geoweave.sources import tables, writers
 
-CASE_BUCKETS = 4
+#: Cases whose results are computed and stored together; a stopped sweep loses one such group.
+CASES_PER_WRITE = 50
 
 
-def place_points(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-release place rows with a Point, keyed by a row number."""
+def place_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-release place rows, keyed by a row number; lon and lat are null without a Point."""
     raw = latest_places(spark, root).withColumn("place_row", F.monotonically_increasing_id())
     p = ingest.with_point(raw.select("place_row", "id", "names", "basic_category", "geometry"))
-    return p.where(F.col("lon").isNotNull()).select(
-        "place_row", "id", ingest.primary_name().alias("name"), "basic_category", "lon", "lat")
+    return p.select("place_row", "id", ingest.primary_name().alias("name"), "basic_category", "lon", "lat")
+
+
+def place_points(spark: SparkSession, root: str) -> DataFrame:
+    """The place rows that have a Point."""
+    return place_rows(spark, root).where(F.col("lon").isNotNull())
 
 
 def area_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -42,27 +47,30 @@ def _flat_with_row(raw: DataFrame) -> DataFrame:
 
 
 def _pairs(spark, root, outline: str = "exact", areas: DataFrame | None = None) -> DataFrame:
-    return _outline_pairs(spark, root, (outline,), areas)
+    return outline_pairs(spark, root, (outline,), areas)
 
 
-def _outline_pairs(spark, root, outlines, areas: DataFrame | None = None) -> DataFrame:
+def outline_pairs(spark, root, outlines, areas: DataFrame | None = None,
+                  place_cols: tuple[str, ...] = (), area_cols: tuple[str, ...] = ()) -> DataFrame:
     """(place_row, place_id, area_row, division_id, outline) covered pairs for
-    several outlines at once: one band join over all outline shapes.
+    several outlines at once, with the named columns of both sides: one
+    containment join over all outline shapes.
 
     The outline shapes, one row per area and outline, are checkpointed: all
     passes over them share one run of the decoding and simplification.
     """
-    places = place_points(spark, root).select("place_row", F.col("id").alias("place_id"), "lon", "lat")
+    places = place_points(spark, root).select("place_row", F.col("id").alias("place_id"), "lon", "lat", *place_cols)
     areas = area_rows(spark, root) if areas is None else areas
     shapes = O.outline_shapes(areas, outlines).join(
-        areas.select("area_row", F.col("id").alias("division_id")), "area_row")
-    keyed = shapes.select("shape_row", "area_row", "outline", "division_id", "margin", "polygons",
+        areas.select("area_row", F.col("id").alias("division_id"), *area_cols), "area_row")
+    keyed = shapes.select("shape_row", "area_row", "outline", "division_id", *area_cols, "margin", "polygons",
                           "xmin", "ymin", "xmax", "ymax")
     checkpoint_dir(spark)
     covered = CT.covered_pairs(places, keyed.checkpoint().withColumnRenamed("area_row", "source_row")
                                .withColumnRenamed("shape_row", "area_row"),
-                               point_cols=("place_id",), area_cols=("source_row", "outline", "division_id"))
-    return covered.select("place_row", "place_id", F.col("source_row").alias("area_row"), "division_id", "outline")
+                               point_cols=("place_id", *place_cols),
+                               area_cols=("source_row", "outline", "division_id", *area_cols))
+    return covered.select("place_row", "place_id", *place_cols, F.col("source_row").alias("area_row"), "division_id", "outline", *area_cols)
 
 
 def places_in_divisions(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +100,7 @@ def bbox_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def _counts_by_id(spark, root, outlines, areas: DataFrame) -> DataFrame:
     """(id, outline, place_count): place rows covered by any area row of each id."""
-    pairs = _outline_pairs(spark, root, outlines, areas)
+    pairs = outline_pairs(spark, root, outlines, areas)
     counted = pairs.groupBy(F.col("division_id").alias("id"), "outline").agg(
         F.countDistinct("place_row").alias("place_count"))
     ids = areas.where(F.col("id").isNotNull()).select("id").distinct()
@@ -168,7 +176,7 @@ CASE_SCHEMA = "id string, osm_id string, class string, name string, points int,
 
 def generate_division_cases(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the 200 largest complex areas as the case file and read it back."""
-    path = writers.case_file_path(spark, store, "division_cases", root)
+    path = writers.new_case_file_path(spark, store, "division_cases", root)
     writers.write_cases(largest_divisions(spark, root, 200), path)
     return writers.read_cases(spark, path, CASE_SCHEMA).orderBy(F.desc("area"), F.asc("id"))
 
@@ -211,10 +219,6 @@ def buffer_outline(spark: SparkSession, root: str, margin: float = O.MARGIN) ->
 RESULT_SCHEMA = "id string, outline string, total bigint"
 
 
-def _bucket(col: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(CASE_BUCKETS))
-
-
 def _stored_ids(spark, path: str) -> DataFrame | None:
     if not writers.exists(spark, path):
         return None
@@ -228,21 +232,16 @@ def _results_path(spark: SparkSession, store: str | None, name: str, root: str)
 
 
 def run_sweep(spark, root, cases: DataFrame, path: str) -> None:
-    """Compute case totals bucket by bucket, appending each bucket's results.
+    """Compute the totals of all cases without stored ones, group by group, appending each group's results.
 
-    Finished buckets stay stored if the sweep stops; on restart cases whose
-    id is already stored are skipped.  Only the first write has a header.
+    Finished groups stay stored if the sweep stops, and the next run goes on from there.
     """
-    for b in range(CASE_BUCKETS):
-        todo = cases.where(_bucket(F.col("id")) == b) if CASE_BUCKETS > 1 else cases
-        done = _stored_ids(spark, path)
-        if done is not None:
-            todo = todo.join(done, "id", "left_anti")
-        if todo.isEmpty():
-            continue
-        res = case_totals(spark, root, todo)
-        first = not writers.exists(spark, path)
-        writers.write_cases(res, path, mode="overwrite" if first else "append", header=True)
+    done = _stored_ids(spark, path)
+    todo = cases if done is None else cases.join(done, "id", "left_anti")
+    groups = -(-todo.count() // CASES_PER_WRITE)
+    for k in range(groups):
+        group = todo.where(F.pmod(F.xxhash64("id"), F.lit(groups)) == k)
+        writers.write_cases(case_totals(spark, root, group), path, append=writers.exists(spark, path))
 
 
 def containment_sweep(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -254,6 +253,16 @@ def containment_sweep(spark: SparkSession, root: str, store: str | None = None)
     return stored.join(cases, "id", "left_semi").select("id", "outline", "total")
 
 
+def containment_sweep_by_outline_pivot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The sweep's results in wide form, with a label of each case, stored as CSV."""
+    labels = tables.read_table(spark, root, tables.CASE_REQUEST).groupBy("id").agg(F.max("label").alias("label"))
+    totals = [F.coalesce(F.max(F.when(F.col("outline") == o, F.col("total"))), F.lit(0)).alias(f"{o}_total") for o in O.OUTLINES]
+    wide = labels.join(containment_sweep(spark, root, store).groupBy("id").agg(*totals), "id")
+    path = writers.new_case_file_path(spark, store, "sweep_by_outline", root)
+    writers.write_cases(wide, path)
+    return writers.read_cases(spark, path, "id string, label string, " + ", ".join(f"{o}_total bigint" for o in O.OUTLINES))
+
+
 def pending_cases(spark: SparkSession, root: str) -> DataFrame:
     cases = tables.read_table(spark, root, tables.CASE_REQUEST).select("id").distinct()
     done = tables.read_table(spark, root, tables.SWEEP_DONE).select("id").where(F.col("id").isNotNull())
@@ -261,9 +270,9 @@ def pending_cases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_containment_sweep(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Compute only the pending cases and append them to the stored results."""
+    """Compute only the pending cases and append them to the sweep's stored results."""
     pending = pending_cases(spark, root)
-    path = _results_path(spark, store, "resumed_results", root)
+    path = _results_path(spark, store, "sweep_results", root)
     run_sweep(spark, root, pending, path)
     stored = writers.read_cases(spark, path, RESULT_SCHEMA)
     return stored.join(pending, "id", "left_semi").select("id", "outline", "total")

@@ -73,10 +73,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for tables the jobs write: ``geoweave.store.dir`` or a folder
-    beside the checkpoints."""
+    """Folder for tables the jobs write: ``geoweave.store.dir`` or a folder in
+    the one that ``spark.checkpoint.dir`` names, so that later sessions find them."""
     root = spark.conf.get(STORE_CONF, None)
     if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/geoweave-store"
+        own = checkpoint_dir(spark)
+        root = (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/") + "/geoweave-store"
         spark.conf.set(STORE_CONF, root)
     return "/".join([root.rstrip("/"), *parts]) if parts else root

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def published_release(spark: SparkSession, root: str) -> str:
+    """The greatest release, as text, under ``root`` that has place files; only their paths are read."""
+    place = r"/release/([^/]+)/theme=places/type=place/[^/]+$"
+    try:
+        files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/release/*/theme=places/type=place/").select("path")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise NoReleaseError(f"no release under {root} has place files") from missing
+    release = files.agg(F.max(F.regexp_extract("path", place, 1))).first()[0]
+    if not release:
+        raise NoReleaseError(f"no release under {root} has place files")
+    return release
+
+
 def read_release(spark: SparkSession, root: str, release: str, theme: str, type_: str) -> DataFrame:
     """Read a release laid out as ``<root>/release/<r>/theme=<t>/type=<y>/``."""
     return spark.read.parquet(f"{root.rstrip('/')}/release/{release}/theme={theme}/type={type_}")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoweave.session import store_dir
 
@@ -23,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, if it exists."""
+    fs, p = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A stored table counts as present only when its write completed."""
     return exists(spark, path.rstrip("/") + "/" + SUCCESS)
@@ -43,55 +51,43 @@ def cluster_table_path(spark: SparkSession, store: str | None, root: str) -> str
 
 
 def report_path(spark: SparkSession, store: str | None, root: str) -> str:
-    return scope(spark, store, root) + "/cluster_reports"
+    """A new folder for one run's cluster reports."""
+    return scope(spark, store, root) + f"/cluster_reports/{uuid.uuid4().hex}"
 
 
 def case_file_path(spark: SparkSession, store: str | None, name: str, root: str) -> str:
+    """Where a case or result file that runs add to is kept."""
     return scope(spark, store, root) + f"/cases/{name}"
 
 
-def replace_threshold(clusters: DataFrame, path: str) -> None:
-    """Replace one threshold's partition; other thresholds stay untouched.
-
-    Dynamic partition overwrite stages the new files and moves the partition
-    in at commit, so readers never see a half-written table.
-    """
-    replace_thresholds(clusters, path)
-
-
-def replace_thresholds(clusters: DataFrame, path: str) -> None:
-    """As ``replace_threshold`` for all thresholds at once; a large one is split over many tasks and files."""
-    (clusters.select("threshold", "cell", "res", "place_count")
-     .hint("rebalance", F.col("threshold"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("threshold").parquet(path))
-
-
-def read_threshold(spark: SparkSession, path: str, threshold: int) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col("threshold") == F.lit(int(threshold)))
-            .select("cell", F.col("res").cast("int"), "place_count"))
-
-
-def read_all_thresholds(spark: SparkSession, path: str, thresholds: DataFrame) -> DataFrame:
-    wanted = thresholds.select(F.col("threshold").cast("int")).distinct()
-    stored = spark.read.parquet(path).withColumn("threshold", F.col("threshold").cast("int"))
-    return stored.join(wanted, "threshold", "left_semi").select(
-        "threshold", "cell", F.col("res").cast("int"), "place_count")
+def new_case_file_path(spark: SparkSession, store: str | None, name: str, root: str) -> str:
+    """Where a case file that each run writes anew goes."""
+    return case_file_path(spark, store, name, root) + f"/{uuid.uuid4().hex}"
 
 
 #: Stands for null in case files, so that an empty text stays one.
 NULL_MARK = "\\N"
 
 
-def write_cases(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
-    """Write a case or result file as CSV; text is quoted so it reads back unchanged."""
-    (df.coalesce(1).write.mode(mode)
-     .option("header", str(header).lower()).option("quoteAll", "true").option("escape", '"')
+def write_cases(df: DataFrame, path: str, append: bool = False) -> None:
+    """Write a case or result file as CSV; text is quoted so it reads back unchanged.
+
+    New results start with a header line; those appended to existing ones have none.
+    """
+    (df.write.mode("append" if append else "errorifexists")
+     .option("header", str(not append).lower()).option("quoteAll", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", NULL_MARK).option("encoding", "UTF-8").csv(path))
 
 
 def read_cases(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (spark.read.schema(schema).option("header", "true").option("escape", '"')
+    """Rows of a case or result file; header lines, wherever they stand, are left out."""
+    fields = T.StructType.fromDDL(schema).fields
+    text = (spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in fields]))
+            .option("header", "false").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", NULL_MARK).option("multiLine", "true").option("encoding", "UTF-8").csv(path))
+    is_header = F.lit(True)
+    for f in fields:
+        is_header = is_header & F.col(f.name).eqNullSafe(F.lit(f.name))
+    return text.where(~is_header).select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
