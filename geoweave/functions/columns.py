@@ -81,33 +81,34 @@ def _cell_udf(lat: pa.Array, lng: pa.Array, res: pa.Array) -> pa.Array:
     return pa.array(out, mask=out < 0, type=pa.int64())
 
 
-POINT_CELL_STRUCT = T.StructType([
+POINT_CELLS_STRUCT = T.StructType([
     T.StructField("geometry_type", T.StringType()),
     T.StructField("lon", T.DoubleType()),
     T.StructField("lat", T.DoubleType()),
-    T.StructField("cell", T.LongType()),
+    T.StructField("cells", T.ArrayType(T.LongType())),
 ])
 
 
-def _point_cell_udf(res: int):
-    @F.arrow_udf(POINT_CELL_STRUCT)
+def point_and_cells(geometry: Column, resolutions: list[int]) -> Column:
+    """Struct(geometry_type, lon, lat, cells): WKB decoded and H3-indexed at each resolution in one pass.
+
+    ``cells`` is null without a finite point.
+    """
+    wanted = [int(r) for r in resolutions]
+
+    @F.arrow_udf(POINT_CELLS_STRUCT)
     def _decode_and_index(geometry: pa.Array) -> pa.Array:
-        pts = wkb.point_columns(geometry)
-        x = np.asarray(pts.field("lon").to_numpy(zero_copy_only=False), dtype=np.float64)
-        y = np.asarray(pts.field("lat").to_numpy(zero_copy_only=False), dtype=np.float64)
-        ok = np.isfinite(x) & np.isfinite(y)
-        out = np.full(len(x), -1, dtype=np.int64)
-        if ok.any():
-            out[ok] = hexgrid.cells_at(y[ok], x[ok], res)
-        cell = pa.array(out, mask=out < 0, type=pa.int64())
-        return pa.StructArray.from_arrays([pts.field("geometry_type"), pts.field("lon"), pts.field("lat"), cell],
-                                          names=["geometry_type", "lon", "lat", "cell"])
-    return _decode_and_index
-
-
-def point_and_cell(geometry: Column, res: int) -> Column:
-    """Struct(geometry_type, lon, lat, cell): WKB decoded and H3-indexed in one pass."""
-    return _point_cell_udf(int(res)).asNondeterministic()(geometry)
+        points = wkb.point_columns(geometry)
+        x, y = (_float_array(points.field(c)) for c in ("lon", "lat"))
+        fine = np.isfinite(x) & np.isfinite(y)
+        found = np.zeros((len(x), len(wanted)), np.int64)
+        for k, cells in enumerate(hexgrid.cells_at_each(y[fine], x[fine], wanted)):
+            found[fine, k] = cells
+        offsets = pa.array(np.arange(len(x) + 1) * len(wanted), pa.int32())
+        lists = pa.ListArray.from_arrays(offsets, pa.array(found.ravel()), mask=pa.array(~fine))
+        return pa.StructArray.from_arrays([*(points.field(c) for c in ("geometry_type", "lon", "lat")), lists], POINT_CELLS_STRUCT.names)
+
+    return _decode_and_index.asNondeterministic()(geometry)
 
 
 CENTER_STRUCT = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])

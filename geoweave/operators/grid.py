@@ -24,13 +24,26 @@ def with_leaf(raw: DataFrame, cols: tuple[str, ...] = ("id",)) -> DataFrame:
 
     Decoding and indexing share one Arrow pass over the geometry column.
     """
-    pc = C.point_and_cell(F.col("geometry"), LEAF_RES)
+    pc = C.point_and_cells(F.col("geometry"), [LEAF_RES])
     p = spread(raw.select(*cols, "geometry")).select(*cols, "geometry", pc.alias("_pc"))
     return (p.select(*cols, "geometry", F.col("_pc.lon").alias("lon"), F.col("_pc.lat").alias("lat"),
-                     F.col("_pc.cell").alias("leaf"))
+                     F.col("_pc.cells")[0].alias("leaf"))
             .where(F.col("lon").isNotNull()))
 
 
+def with_cells(raw: DataFrame, resolutions: list[int], cols: tuple[str, ...] = ()) -> DataFrame:
+    """Each row with a Point once per resolution, with lon, lat, ``res`` and the cell it indexes to there.
+
+    A point is decoded and indexed at all resolutions in one pass.
+    """
+    if not resolutions:
+        return with_leaf(raw, cols).limit(0).select(*cols, "lon", "lat", F.lit(0).alias("res"), F.col("leaf").alias("cell"))
+    names = ["geometry", *[c for c in cols if c != "geometry"]]
+    cells = F.arrays_zip(F.array(*map(F.lit, resolutions)).alias("res"), F.col("_pc.cells").alias("cell"))
+    return (spread(raw.select(*names)).select(*cols, C.point_and_cells(F.col("geometry"), resolutions).alias("_pc"))
+            .where("_pc.cells is not null").select(*cols, "_pc.lon", "_pc.lat", F.inline(cells)))
+
+
 def leaf_cell_counts(leaves: DataFrame) -> DataFrame:
     """(cell, place_count) per distinct leaf, repeats counted (partial aggregation)."""
     return (leaves.where(F.col("leaf").isNotNull()).groupBy(F.col("leaf").alias("cell"))

@@ -131,13 +131,7 @@ def places_by_cell(spark, root, threshold: int = DEFAULT_THRESHOLD):
     """Pairs of place rows and clusters where indexing the point at the cluster's
     resolution gives the cluster's cell."""
     clusters = _stored_clusters(spark, root, threshold)
-    res = _resolutions_in_use(clusters)
-    if not res:
-        return spark.createDataFrame([], "place_id string, cell bigint, res int")
-    leaves = place_leaves(spark, root)
-    direct = (leaves.select("id", "lon", "lat", "geometry",
-                            F.explode(F.array(*[F.lit(r) for r in res])).alias("res"))
-              .withColumn("cell", C.h3_cell(F.col("lat"), F.col("lon"), F.col("res"))))
+    direct = grid.with_cells(latest_places(spark, root), _resolutions_in_use(clusters), ("id",))
     j = direct.join(broadcast_if_small(clusters.select("cell", "place_count"), CLUSTER_BROADCAST_ROWS), "cell")
     return j.select(F.col("id").alias("place_id"), "cell", F.col("res").cast("int"))
 
@@ -145,13 +139,7 @@ def places_by_cell(spark, root, threshold: int = DEFAULT_THRESHOLD):
 def boundary_mismatches(spark, root, threshold: int = DEFAULT_THRESHOLD, k: int = 5):
     """Up to k place-cluster pairs whose point lies outside the cluster cell's planar outline."""
     clusters = _stored_clusters(spark, root, threshold)
-    res = _resolutions_in_use(clusters)
-    if not res:
-        return spark.createDataFrame(
-            [], "cell bigint, res int, place_count bigint, center_lon double, center_lat double, place_geom string")
-    leaves = place_leaves(spark, root)
-    direct = (leaves.select("lon", "lat", "geometry", F.explode(F.array(*[F.lit(r) for r in res])).alias("res"))
-              .withColumn("cell", C.h3_cell(F.col("lat"), F.col("lon"), F.col("res"))))
+    direct = grid.with_cells(latest_places(spark, root), _resolutions_in_use(clusters), ("geometry",))
     shaped = grid.cell_boundaries(clusters.select("cell")).join(clusters, "cell")
     j = direct.join(broadcast_if_small(shaped.drop("res"), OUTLINE_BROADCAST_ROWS), "cell")
     bad = j.where(~C.point_in_ring(F.col("lon"), F.col("lat"), F.col("boundary"))).limit(k)
@@ -170,9 +158,7 @@ def _mismatch_rates(spark, root, clusters: DataFrame) -> DataFrame:
     rings = grid.cell_boundaries(clusters.select("cell").distinct()).select("cell", "boundary")
     lon = lambda k: F.element_at("boundary", k)["x"]
     crosses = F.exists(F.sequence(F.lit(2), F.size("boundary")), lambda k: F.abs(lon(k) - lon(k - 1)) > 180)
-    leaves = place_leaves(spark, root)
-    direct = (leaves.select("lon", "lat", F.explode(F.sequence(F.lit(1), F.lit(grid.LEAF_RES))).alias("res"))
-              .select("lon", "lat", C.h3_cell(F.col("lat"), F.col("lon"), F.col("res")).alias("cell")))
+    direct = grid.with_cells(latest_places(spark, root), _resolutions_in_use(clusters)).drop("res")
     rings = rings.where(~crosses).checkpoint()
     tested = (direct.join(broadcast_if_small(rings, OUTLINE_BROADCAST_ROWS), "cell").groupBy("cell").agg(
         F.count(F.lit(1)).alias("pairs"),
