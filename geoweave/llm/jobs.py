@@ -67,7 +67,7 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that earlier ones have, and how many characters went."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("chars_before", F.char_length("text"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", F.char_length("text").alias("chars_before"))
     return (lines.without_repeated_passages(docs)
             .select("doc_id", "text", (F.col("chars_before") - F.char_length("text")).alias("removed_chars")))
 

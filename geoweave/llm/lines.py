@@ -1,20 +1,18 @@
 """Removal of passages that repeat across documents, found at content-defined anchors.
 
-Every run of 8 words has a hash, and a run is an anchor where its hash is the lowest
-of 13 neighbouring ones. Anchors so depend on nearby words alone, survive shifts and
-ignore where lines and sentences end: any 20 words in a row that two documents share
-contain one. An anchor that occurs anywhere earlier starts a match: the texts
-themselves are compared there, and the match grows word by word as long as they
-agree. What was matched goes from the later document if it has 20 words or more.
-The first occurrence of every passage stays.
-
-An anchor is compared with its first occurrence only. If that one is followed by other
-words, the passage is found by its other anchors; a short one may have none.
+Every run of 20 words has a rolling hash, and a run is an anchor where its hash is the lowest of
+13 neighbouring ones. Anchors so depend on nearby words alone, survive shifts and
+ignore where lines and sentences end: any 32 words in a row that two documents share
+contain a whole anchor, and so do many shorter passages. An anchor that an earlier document has
+is a passage to remove. The texts themselves are compared there, and the match grows word
+by word as long as they agree. The first document that has a passage keeps it, with all
+repeats in itself.
+
+What later documents are compared with are excerpts, cut once from each earlier text.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,21 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.llm.common import WORD
-from geoweave.llm.shingles import BLOCK_BYTES, mix, word_hashes
+from geoweave.llm.common import materialize
+from geoweave.llm.shingles import BLOCK_BYTES, mix, rolling, word_hashes, word_places
 
-#: Words that a repeated passage must have to go.
+#: Words of an anchor, the least that a repeated passage must have to go.
 MIN_WORDS = 20
-#: Words of an anchor, and neighbouring runs of which the lowest is one.
-SPAN = 8
-REACH = MIN_WORDS - SPAN + 1
+#: Neighbouring runs of which the lowest is an anchor.
+REACH = 13
 #: Words compared on either side of an anchor; the next one in a shared passage is closer than that.
-CONTEXT = 32
-
-
-def word_starts(text: str) -> np.ndarray:
-    """Where each word of a text begins, and the text's end."""
-    return np.array([*(m.start() for m in re.finditer(WORD, text)), len(text)])
+CONTEXT = 16
+#: An anchor with more than 1 / BUSY of all rows, and so many in a sample, is shared out by document.
+BUSY, MIN_BUSY, SHARES = 1000, 8, 64
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,11 +43,9 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(words) - REACH + 1
     if n < 1:
         return owner[:0], at[:0], at[:0]
-    run = np.zeros(len(words), np.uint64)
-    for k in range(SPAN):
-        run[:len(words) - k] = run[:len(words) - k] * np.uint64(0x9E3779B97F4A7C15) + words[k:]
+    run = mix(rolling(words, MIN_WORDS)) | np.uint64(1)
     # Runs that would end in the next text are zero, so that no neighbourhood reaches over them.
-    run = np.where(at + SPAN <= sizes[owner], mix(run) | np.uint64(1), np.uint64(0))
+    run = np.where(at + MIN_WORDS <= sizes[owner], run, np.uint64(0))
     least = run[:n].copy()
     for k in range(1, REACH):
         np.minimum(least, run[k:n + k], out=least)
@@ -79,34 +71,35 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low = high
 
 
-def _excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the earlier text around the anchors where a later one repeats it."""
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of earlier texts around the anchors that later ones repeat."""
     for batch in batches:
-        rows, parts, lows, excerpts, last = [], [], [], [], None
+        rows, lows, firsts, lasts, excerpts = [], [], [], [], []
         for row, (text, spots) in enumerate(zip(batch.column("text").to_pylist(), batch.column("spots").to_pylist(), strict=True)):
-            if text != last:
-                last, starts = text, word_starts(text)
-            spots.sort(key=lambda s: s["theirs"])
-            first = 0
-            for k, spot in enumerate(spots, 1):
-                if k < len(spots) and spots[k]["theirs"] - spot["theirs"] <= SPAN + 2 * CONTEXT:
-                    continue
-                low = max(0, spots[first]["theirs"] - CONTEXT)
+            raw, spots = text.encode(), np.sort(spots)
+            start = word_places(b"\n" + raw + b"\n", np.array([1]), fold=False)[2] - 1
+            starts = np.append(start, len(raw))
+            cuts = np.flatnonzero(np.diff(spots) > MIN_WORDS + 2 * CONTEXT) + 1
+            for own in np.split(spots, cuts):
+                low = max(0, own[0] - CONTEXT)
                 rows.append(row)
-                parts.append(spots[first:k])
                 lows.append(low)
-                excerpts.append(text[starts[low]:starts[min(len(starts) - 1, spot["theirs"] + SPAN + CONTEXT)]])
-                first = k
+                firsts.append(own[0])
+                lasts.append(own[-1])
+                excerpts.append(raw[starts[low]:starts[min(len(start), own[-1] + MIN_WORDS + CONTEXT)]])
+        keys = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(rows, pa.int64())), batch.column("mark").take(pa.array(rows, pa.int64())),
-             pa.array(parts, pa.list_(pa.struct([("at", pa.int32()), ("theirs", pa.int32())]))),
-             pa.array(lows, pa.int32()), pa.array(excerpts, pa.string())], ["id", "mark", "spots", "low", "excerpt"])
+            [batch.column("their_id").take(keys), batch.column("their_mark").take(keys),
+             *(pa.array(c, pa.int32()) for c in (lows, firsts, lasts)), pa.array(excerpts, pa.string())],
+            ["their_id", "their_mark", "low", "first", "last", "excerpt"])
 
 
 def without_repeats(text: str, matches: list[dict]) -> str:
     """``text`` without the passages that the excerpts in ``matches`` confirm."""
-    words, bounds = word_hashes([text.encode(), *(m["excerpt"].encode() for m in matches)], fold=False)
-    own = words[:bounds[1]]
+    texts = [text.encode(), *(m["excerpt"].encode() for m in matches)]
+    joined = b"\n".join([b"", *texts, b""])
+    words, bounds, start, end = word_places(joined, np.cumsum([1, *(len(t) + 1 for t in texts)]), fold=False)
+    own, between = words[:bounds[1]], lambda a, b: joined[start[a]:end[b - 1]]
     gone = np.zeros(len(own), bool)
     for match, a, b in zip(matches, bounds[1:-1], bounds[2:], strict=True):
         theirs = words[a:b]
@@ -114,54 +107,83 @@ def without_repeats(text: str, matches: list[dict]) -> str:
         for shift in np.unique(spots[:, 1]):
             at = spots[spots[:, 1] == shift, 0]
             low = max(0, shift, at.min() - CONTEXT)
-            high = min(len(own), shift + len(theirs), at.max() + SPAN + CONTEXT)
+            high = min(len(own), shift + len(theirs), at.max() + MIN_WORDS + CONTEXT)
             same = np.concatenate([[False], own[low:high] == theirs[low - shift:high - shift], [False]])
             turns = np.flatnonzero(same[1:] != same[:-1]) + low
-            for first, end in zip(turns[::2], turns[1::2], strict=True):
-                if end - first >= MIN_WORDS:
-                    gone[first:end] = True
+            for first, last in zip(turns[::2], turns[1::2], strict=True):
+                if last - first >= MIN_WORDS and not gone[first:last].all():
+                    mine, other = between(first, last), between(a + first - shift, a + last - shift)
+                    # Equal words may stand between other white space.
+                    gone[first:last] |= mine == other or mine.split() == other.split()
     if not gone.any():
         return text
-    starts = word_starts(text)
-    starts[0] = 0
+    starts = np.append(start[:len(own)], len(texts[0]) + 1)
+    starts[0] = 1
     turns = np.flatnonzero(np.diff(np.concatenate([[True], ~gone, [False]]).astype(np.int8)))
-    edges = [0, *starts[turns]]
-    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+    edges = [1, *starts[turns]]
+    return b"".join(joined[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
+
+
+@F.arrow_udf(T.StringType())
+def _rewritten(text: pa.Array, matches: pa.Array) -> pa.Array:
+    return pa.array([t and without_repeats(t, m) for t, m in zip(text.to_pylist(), matches.to_pylist(), strict=True)], pa.string())
 
 
-def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _anchors_of(marked: DataFrame) -> DataFrame:
+    return marked.mapInArrow(_find, "id long not null, mark long not null, at int not null, anchor long not null")
+
+
+def _busy_anchors(marked: DataFrame, sample: int) -> list[int]:
+    """Anchors with at least 1 / ``BUSY`` of all rows in one of ``sample`` parts of the documents; so at most ``BUSY``.
+
+    This only decides how rows are dealt out, never which passages are found.
+    """
+    counts = materialize(_anchors_of(marked.where(F.pmod(F.xxhash64("id", "mark"), F.lit(sample)) == 0)).groupBy("anchor").count())
+    rows = counts.agg(F.sum("count")).first()[0] or 0
+    return [r["anchor"] for r in counts.where(F.col("count") >= max(MIN_BUSY, rows / BUSY)).collect()]
+
+
+def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 64) -> DataFrame:
     """The rows of ``docs`` with passages taken out that an earlier document has.
 
     Documents count in the order of their ids, a missing id first. Passages of at
     least 20 words go with the white space after them; a copy of a whole document so
     ends up empty. Rows with the same id and text count as one document and are all
-    treated alike. Null and empty texts stay as they are, as do all other columns.
+    treated alike. Null and empty texts stay as they are, as do all other columns. An
+    empty table gives an empty result. Anchors that are frequent in one of ``sample``
+    parts of the documents are shared out over many tasks.
     """
-    others = docs.drop(text_col)
-    own = [F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"), F.xxhash64(text_col).alias("mark")]
-    found = (docs.select(*own, F.col(text_col).cast("binary").alias("text"))
-             .mapInArrow(_find, "id long not null, mark long not null, at int not null, anchor long not null").repartition("anchor"))
-    place = F.struct("id", "mark", "at")
-    first = found.groupBy("anchor").agg(F.min(place).alias("first"))
-    later = (found.join(first, "anchor").where(place != F.col("first"))
+    text = F.col(f"`{text_col}`")
+    own = [F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1 << 63)).alias("id"), F.xxhash64(text).alias("mark")]
+    document, place = F.struct("id", "mark"), F.struct("id", "mark", "at")
+    occurs = [F.min(place).alias("first"), F.max(document).alias("last")]
+    marked = docs.select(*own, text.cast("binary").alias("text"))
+    busy = _busy_anchors(marked, sample)
+    busy_firsts = materialize(_anchors_of(marked).where(F.col("anchor").isin(busy)).groupBy("anchor").agg(*occurs))
+    # Rows of busy anchors are dealt out by document as well, and have their first occurrence from the table above.
+    found = (_anchors_of(marked).join(F.broadcast(busy_firsts.withColumnRenamed("first", "known").drop("last")), "anchor", "left")
+             .withColumn("share", F.when(F.col("known").isNull(), 0).otherwise(F.pmod(F.xxhash64(document), F.lit(SHARES))).cast("int"))
+             .repartition("anchor", "share"))
+    first = found.groupBy("anchor", "share").agg(*occurs, F.first("known").alias("known")) \
+                 .where("known is not null or first.id <> last.id or first.mark <> last.mark") \
+                 .select("anchor", "share", "first")
+    # This join and the grouping above read the same columns, so that Spark deals out the rows once for the two.
+    later = (found.join(first, ["anchor", "share"]).withColumn("first", F.coalesce("known", "first"))
+             .where("id <> first.id or mark <> first.mark")
              .groupBy("id", "mark", F.col("first.id").alias("their_id"), F.col("first.mark").alias("their_mark"))
              .agg(F.collect_list(F.struct("at", F.col("first.at").alias("theirs"))).alias("spots")))
+    wanted = (later.select("their_id", "their_mark", F.explode("spots.theirs").alias("at"))
+              .groupBy("their_id", "their_mark").agg(F.collect_set("at").alias("spots")))
     # Both joins below read the same columns, so that Spark deals out the texts once for the two.
-    dealt = docs.select(F.struct(*others.columns).alias("doc"), F.col(text_col).alias("text"), *own).repartition("id", "mark")
+    dealt = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"), text.alias("text"), *own) \
+                .repartition("id", "mark")
     theirs = dealt.dropDuplicates(["id", "mark"]).select(F.col("id").alias("their_id"), F.col("mark").alias("their_mark"), "text", "doc")
-    matches = (later.join(theirs, ["their_id", "their_mark"]).select("id", "mark", "spots", "text", "doc")
-               .mapInArrow(_excerpt, "id long, mark long, spots array<struct<at: int, theirs: int>>, low int, excerpt string")
-               .groupBy("id", "mark").agg(F.collect_list(F.struct("spots", "low", "excerpt")).alias("matches")))
-    cut = dealt.join(matches, ["id", "mark"], "left").select("doc", "text", "matches").mapInArrow(_rewrite, _rewritten(others))
-    return cut.select(*[F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
-
-
-def _rewritten(others: DataFrame) -> T.StructType:
-    return T.StructType([T.StructField("doc", others.schema), T.StructField("text", T.StringType())])
-
-
-def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [without_repeats(t, m) if t and m else t
-                 for t, m in zip(batch.column("text").to_pylist(), batch.column("matches").to_pylist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
+    excerpts = (theirs.join(wanted, ["their_id", "their_mark"]).select("their_id", "their_mark", "text", "spots", "doc")
+                .mapInArrow(_excerpts, "their_id long, their_mark long, low int, first int, last int, excerpt string"))
+    inside = F.filter("spots", lambda s: s["theirs"].between(F.col("first"), F.col("last")))
+    matches = (later.join(excerpts, ["their_id", "their_mark"]).select("id", "mark", inside.alias("spots"), "low", "excerpt")
+               .where(F.size("spots") > 0).groupBy("id", "mark").agg(F.collect_list(F.struct("spots", "low", "excerpt")).alias("matches")))
+    # Texts without matches pass as null, so only those to be cut go through Python.
+    cut = (dealt.join(matches, ["id", "mark"], "left")
+           .withColumn("cut", _rewritten(F.when(F.col("matches").isNotNull(), F.col("text")), F.col("matches"))))
+    return cut.select(*[F.coalesce("cut", "text").alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

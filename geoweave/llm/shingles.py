@@ -34,7 +34,11 @@ def word_hashes(texts: list[bytes], fold: bool = True) -> tuple[np.ndarray, np.n
 
     Words are separated by ASCII white space; with ``fold``, A-Z count as a-z.
     """
-    joined = b"\n".join([b"", *texts, b""])
+    return word_places(b"\n".join([b"", *texts, b""]), np.cumsum([1, *(len(t) + 1 for t in texts)]), fold)[:2]
+
+
+def word_places(joined: bytes, begins: np.ndarray, fold: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_hashes`` for texts that ``begins`` marks in ``joined``, with the first byte of each word and the one after it."""
     data = np.frombuffer(joined.lower() if fold else joined, np.uint8)
     size = max(BLOCK_BYTES, 1 << int(len(data) + 1).bit_length())
     power, inverse = _powers(size)
@@ -44,8 +48,15 @@ def word_hashes(texts: list[bytes], fold: bool = True) -> tuple[np.ndarray, np.n
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
     found = mix((total[end] - total[start]) * inverse[start])
-    begins = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return found, np.searchsorted(start, begins)
+    return found, np.searchsorted(start, begins), start, end
+
+
+def rolling(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on, from running sums; the last ones hold fewer words."""
+    power, inverse = _powers(max(BLOCK_BYTES, 1 << int(len(words) + 1).bit_length()))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power[:len(words)], dtype=np.uint64)])
+    ends = np.minimum(np.arange(len(words)) + width, len(words))
+    return (total[ends] - total[:-1]) * inverse[:len(words)]
 
 
 def shingle_sets(texts: list[bytes | None]) -> Iterator[np.ndarray]:
