@@ -160,11 +160,38 @@ def _compare_block(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[a[first]], "b": ids[b[first]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
+def _texts_sent(members: str) -> Column:
+    """Texts that a comparison of ``members`` texts in blocks needs."""
+    return F.col(members) * F.ceil(F.col(members) / BLOCK)
+
+
+def _compared_together(near: DataFrame) -> DataFrame:
+    """``(slot, value, id, grp)``: the members of ``near`` in sets that hold every pair of a bucket.
+
+    Near-duplicates share many buckets. All buckets that have members in common are a
+    family, compared as one set under slot -1, so that each text is sent and compared
+    once. A family that loose links have made so large that its buckets need fewer texts
+    stays in its buckets.
+    """
+    first = near.groupBy("slot", "value").agg(F.min("id").alias("first"))
+    family = connected_components(near.join(first, ["slot", "value"]), "first", "id") \
+        .select(F.col("node").alias("id"), F.col("component").alias("family"))
+    members = materialize(near.join(family, "id"))
+    whole = members.select("family", "id", "grp").distinct()
+    apart = (members.groupBy("family", "slot", "value").agg(F.count("*").alias("n"))
+             .groupBy("family").agg(F.sum(_texts_sent("n")).alias("apart")))
+    joined = (whole.groupBy("family").agg(F.count("*").alias("n")).join(apart, "family")
+              .select("family", (_texts_sent("n") <= F.col("apart")).alias("joined")))
+    return (whole.join(joined.where("joined"), "family")
+            .select(F.lit(-1).cast("short").alias("slot"), F.col("family").alias("value"), "id", "grp")
+            .union(members.join(joined.where("not joined"), "family").select("slot", "value", "id", "grp")))
+
+
 def _links_between_groups(left: DataFrame, same: DataFrame, texts: DataFrame) -> DataFrame:
     """Every pair of groups in ``left`` that has a link between members, with one such link.
 
     A member stays only if its bucket holds a member of another group within the
-    signature distance. Buckets are compared in blocks, each pair of blocks in a
+    signature distance. What is left is compared in blocks, each pair of blocks in a
     task of its own, so a bucket of any size fits, and no pair is written unless
     it is a link.
     """
@@ -174,8 +201,9 @@ def _links_between_groups(left: DataFrame, same: DataFrame, texts: DataFrame) ->
     near = materialize(side("a").alias("x").join(
         side("b").alias("y"), F.expr("x.slot = y.slot and x.value = y.value and g_a <> g_b") & within_reach(),
         "left_semi").select("slot", "value", F.col("a").alias("id"), F.col("g_a").alias("grp")))
-    blocks = near.groupBy("slot", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
-    dealt = (near.join(blocks, ["slot", "value"])
+    sets = materialize(_compared_together(near))
+    blocks = sets.groupBy("slot", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    dealt = (sets.join(blocks, ["slot", "value"])
              .withColumn("own", F.pmod(F.xxhash64("id"), "n").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
              .select("slot", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "grp"))
