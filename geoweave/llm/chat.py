@@ -33,10 +33,17 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("int").alias("tokens"))).cast(PARTS)
 
 
-def _flat(part: Column) -> Column:
-    attachment = part["type"].isin(*ATTACHMENTS)
-    return F.when(attachment, F.concat(F.lit("<|"), part["type"], F.lit("|>"))) \
-            .otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _content(parts: Column) -> Column:
+    """The parts in order as one text. Neighbouring texts are joined before they are
+    escaped, so that no marker can come from the pieces of several."""
+    def add(done: Column, part: Column) -> Column:
+        attachment = part["type"].isin(*ATTACHMENTS) & part["type"].isNotNull()
+        text = F.coalesce(part["text"], F.lit(""))
+        return F.when(attachment, F.struct(
+            F.concat(done["out"], escape(done["said"]), F.lit("<|"), part["type"], F.lit("|>")).alias("out"), F.lit("").alias("said"))) \
+            .otherwise(F.struct(done["out"].alias("out"), F.concat(done["said"], text).alias("said")))
+    start = F.struct(F.lit("").alias("out"), F.lit("").alias("said"))
+    return F.aggregate(parts, start, add, lambda done: F.concat(done["out"], escape(done["said"])))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     parts = F.coalesce("parts", F.array().cast(PARTS))
     said = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(SAYS),
-                    F.array_join(F.transform(parts, _flat), ""), F.lit(END))
+                    _content(parts), F.lit(END))
     attached = F.transform(F.filter(parts, lambda p: p["type"].isin(*ATTACHMENTS)), lambda p: F.struct(
         p["type"].alias("type"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens")))
     rows = turns.select("conv_id", F.struct("turn", said.alias("said"), attached.alias("attached")).alias("row"))
