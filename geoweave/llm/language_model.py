@@ -84,8 +84,9 @@ def language_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns ``id, held_out, n_tokens, n_known, train_tokens, base_score, score``. One in
     seven documents, by the checksum of its id, is held out from all counting and
     training. A null text is empty and has only its end; rows without an id are used for
-    training; repeated rows count repeatedly. Other columns are not read. An empty
-    table gives an empty result.
+    training; repeated rows count repeatedly. Without training documents no token is
+    known and all words are equally likely. Other columns are not read. An empty table
+    gives an empty result.
     """
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string")) % HELD_OUT_OF == HELD_OUT, F.lit(False))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"), F.col(text_col).cast("binary").alias("text"))
@@ -102,7 +103,7 @@ def language_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     token = np.full(len(times) + 1, UNKNOWN)  # the last place is for words that are not frequent
     token[0], token[1:known + 1] = END, np.arange(2, known + 2)
     unknown_tokens = all_tokens - times[:known + 1].sum()
-    unknown_words = distinct - known - 1
+    unknown_words = max(distinct - known - 1, 0)  # without training documents not even the end is known
     shares = np.zeros(recurrent.WORDS)
     shares[:2], shares[2:known + 2] = (ends, unknown_tokens), times[1:known + 1]
 
@@ -144,7 +145,7 @@ def language_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             chance = recurrent.document_scores(model, read, starts, sizes) / np.log(10)
             chance += total(np.where(read == UNKNOWN, log[flat] - unknown_total, 0.0))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("held_out"), pa.array(sizes), pa.array(sizes - [len(r) for r in rare]),
+                [batch.column("id"), batch.column("held_out"), pa.array(sizes), pa.array(total((log[flat] > 0).astype(np.int64))),
                  pa.array(base), pa.array(chance), pa.array(rare, pa.list_(pa.binary()))],
                 ["id", "held_out", "n_tokens", "n_known", "base", "chance", "rare"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -41,7 +42,9 @@ def shingles(text):
     return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_near_duplicate_groups(docs):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_near_duplicate_groups(docs, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows = {r["doc_id"]: shingles(r["text"]) for r in docs.collect() if r["doc_id"] is not None}
     group = {k: k for k in rows}
     for _ in rows:
@@ -144,6 +147,24 @@ def test_language_model(docs):
     assert slope[3, 40] == pytest.approx((loss(p["state"] + nudge) - loss(p["state"] - nudge)) / 2e-5, abs=1e-5)
 
 
+def test_word_counts_of_the_language_model(spark):
+    """Counts and base scores against a plain version, with and without documents to learn from."""
+    texts = {k: t for k, t in enumerate(["a b a", "B c", None, "", "c c d", "a zz", "b", "q a"] * 4)}
+    held_out = lambda k: zlib.crc32(str(k).encode()) % 7 == 2
+    tokens = lambda t: [*WORD.findall((t or "").lower()), ""]
+    for rows in (texts, {k: t for k, t in texts.items() if held_out(k)}):
+        seen = Counter(w for k, t in rows.items() if not held_out(k) for w in tokens(t))
+        total = sum(seen.values())
+        found = language_model.language_scores(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+        assert len(found) == len(rows)
+        for r in found:
+            own = tokens(rows[r["id"]])
+            base = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in own)
+            assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == \
+                (held_out(r["id"]), len(own), sum(seen[w] > 0 for w in own), total)
+            assert r["base_score"] == pytest.approx(base) and math.isfinite(r["score"])
+
+
 def test_every_partition_shapes_the_language_model(spark):
     draw = np.random.default_rng(4)
     given = [np.append(draw.integers(1, 9, draw.integers(0, 6)), 0).astype(np.int16) for _ in range(3000)]
