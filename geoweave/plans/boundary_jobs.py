@@ -1,5 +1,5 @@
 """Jobs on how places and areas lie in each other: ancestries of areas, the hierarchy each
-place lies in, counts by location, and what approximate outlines cost in correctness."""
+place lies in, addresses that disagree with it, counts by location, and what approximate outlines cost in correctness."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.columns import polygons_area
 from geoweave.operators import containment as CT
+from geoweave.operators import ingest
 from geoweave.operators import outlines as O
 from geoweave.operators.enclosure import enclosing_pairs
+from geoweave.plans.base import latest_places
 from geoweave.plans.containment_jobs import area_rows, outline_pairs, place_rows
 from geoweave.session import checkpoint_dir
 
 SUBTYPES = ("country", "region", "county", "locality", "neighborhood")
+#: Subtypes of areas whose code an address also names, under the same name.
+ADDRESS_LEVELS = ("country", "region")
 
 
 def division_ancestry(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +54,28 @@ def place_division_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return every.groupBy("place_row", "place_id").agg(*smallest).drop("place_row")
 
 
+def address_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Places whose address names another country or region than the areas they lie in.
+
+    One row per place and level, with the stated code and all codes found at its
+    location. The case of codes does not matter. Where areas overlap, one that agrees is
+    enough. A place without a stated code, or outside all coded areas of the level, is not judged.
+    """
+    checkpoint_dir(spark)
+    stated = F.struct(*[F.upper(ingest.first_address(level)).alias(level) for level in ADDRESS_LEVELS])
+    at_level = lambda pair: F.when(F.col("subtype") == "country", pair["country"]).otherwise(pair["region"])
+    places = (ingest.with_point(latest_places(spark, root).withColumn("place_row", F.monotonically_increasing_id()))
+              .where("lon is not null")
+              .select("place_row", ingest.strip_nul(F.col("id")).alias("place_id"), stated.alias("stated"), "lon", "lat").checkpoint())
+    areas = (area_rows(spark, root).where(F.col("polygons").isNotNull() & F.col("subtype").isin(*ADDRESS_LEVELS))
+             .withColumn("code", F.upper(at_level({c: F.col(c) for c in ADDRESS_LEVELS}))).where("code is not null").checkpoint())
+    return (CT.covered_pairs(places, areas, point_cols=("place_id", "stated"), area_cols=("subtype", "code"))
+            .select("place_row", "place_id", F.col("subtype").alias("level"), at_level(F.col("stated")).alias("stated"), "code")
+            .where("stated is not null")
+            .groupBy("place_row", "place_id", "level", "stated").agg(F.array_sort(F.collect_set("code")).alias("located"))
+            .where("not array_contains(located, stated)").drop("place_row"))
+
+
 def category_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Places by category in every group of areas with the same country, region and admin level.
 

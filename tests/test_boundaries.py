@@ -100,6 +100,23 @@ def test_each_place_has_its_smallest_areas(spark, root):
         *[("beside", "xa", None, "d-over the hole", "a", None)] * 2, ("far away", *[None] * 5), ("no point", *[None] * 5)])
 
 
+def test_addresses_that_disagree_with_the_location(spark, store):
+    square = wkb_polygon(box(0, 0, 4, 4))
+    areas = [area("a", square, "country", 2, country="xa"), area("b", wkb_polygon(box(3, 0, 9, 4)), "country", 2, country="XB"),
+             area("c", square, "region", 4, region="XA-01"), area("d", square, "region", 4, region=None), area("e", square, "county", 6, country="XC")]
+    lies = {"right": (1, 1, "Xa", "xa-01"), "wrong": (1, 1, "xb", "XA-02"), "either": (3.5, 1, "XB", None), "neither": (3.5, 1, "XC", "XA-01"),
+            "spaced": (1, 1, "XA ", None), "outside": (20, 20, "XB", "XB-01"), "no region here": (8, 1, "XB", "XA-01"), None: (1, 1, "XB", None)}
+    places = [(k, pt(x, y), None, [(c, r, None), ("XZ", "XZ-09", None)], None, None, None, None, None, None, None, RELEASE)
+              for k, (x, y, c, r) in lies.items()]
+    bare = [("no address", pt(1, 1), None, a, None, None, None, None, None, None, None, RELEASE) for a in (None, [])]
+    spark.createDataFrame([*places, places[1], *bare], RAW_PLACE).repartition(2).write.parquet(f"{store}/place_raw.parquet")
+    spark.createDataFrame(areas, RAW_AREA).write.parquet(f"{store}/division_area_raw.parquet")
+    found = sorted(((r["place_id"], r["level"], r["stated"], *r["located"]) for r in bj.address_mismatches(spark, store).collect()), key=str)
+    assert found == sorted([
+        *[("wrong", "country", "XB", "XA"), ("wrong", "region", "XA-02", "XA-01")] * 2, ("neither", "country", "XC", "XA", "XB"),
+        ("spaced", "country", "XA ", "XA"), (None, "country", "XB", "XA")], key=str)
+
+
 def test_places_count_once_per_group_of_areas(spark, root):
     counts = {tuple(r)[:4]: r["place_count"] for r in bj.category_rollup(spark, root).collect()}
     assert counts == {
