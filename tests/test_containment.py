@@ -107,3 +107,12 @@ def test_result_independent_of_partitioning(spark):
     a = {tuple(r) for r in CT.covered_pairs(pdf.repartition(7), adf.repartition(3)).collect()}
     b = {tuple(r) for r in CT.covered_pairs(pdf.coalesce(1), adf.coalesce(1)).collect()}
     assert a == b
+
+
+def test_outlines_are_never_sent_whole_to_every_task(spark, store):
+    _, pdf, adf = frames(spark)
+    for name, rows in (("points", pdf), ("areas", adf)):
+        rows.write.parquet(f"{store}/{name}")  # files have a size, by which the planner chooses joins
+    pdf, adf = (spark.read.parquet(f"{store}/{name}") for name in ("points", "areas"))
+    for pairs in (CT.covered_pairs(pdf, adf),):
+        assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
