@@ -43,12 +43,12 @@ def enclosing_pairs(areas: DataFrame, rank: str) -> DataFrame:
     edges = CT.outline_edges(CT.shaped(known)).withColumnRenamed("area_row", "outer_row")
     height = CT.shaped(known).select(F.col("area_row").alias("outer_row"), "band_size")
     low, high = (F.floor(F.col(f"inner_box.{c}") / F.col("band_size")) for c in ("ymin", "ymax"))
-    wanted = (met.join(height, "outer_row").withColumn("from", low)
+    wanted = (met.join(height.hint("merge"), "outer_row").withColumn("from", low)
               .select("place_row", "outer_row", "inner_box", "from", F.explode(F.sequence(low, high)).alias("band")))
     # An edge in several bands counts in the first that the inner area reaches.
     first_band = F.greatest("from", F.floor(F.least("y1", "y2") / F.col("band_size")))
-    beside = (wanted.join(CT.edge_bands(edges), ["outer_row", "band"])
+    beside = (wanted.join(CT.edge_bands(edges).hint("merge"), ["outer_row", "band"])
               .where((F.col("band") == first_band) & (F.greatest("x1", "x2") >= F.col("inner_box.xmin")))
               .groupBy("place_row", "outer_row").agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
-    return (beside.withColumnRenamed("place_row", "area_row").join(known.select("area_row", "polygons"), "area_row")
+    return (beside.withColumnRenamed("place_row", "area_row").join(known.select("area_row", "polygons").hint("merge"), "area_row")
             .where(_within("polygons", "edges")).select("area_row", "outer_row"))

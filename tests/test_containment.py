@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geoweave.operators import containment as CT
+from geoweave.operators.enclosure import enclosing_pairs
 
 
 def ring(pts):
@@ -111,8 +113,8 @@ def test_result_independent_of_partitioning(spark):
 
 def test_outlines_are_never_sent_whole_to_every_task(spark, store):
     _, pdf, adf = frames(spark)
-    for name, rows in (("points", pdf), ("areas", adf)):
+    for name, rows in (("points", pdf), ("areas", adf.withColumn("rank", F.col("area_row")))):
         rows.write.parquet(f"{store}/{name}")  # files have a size, by which the planner chooses joins
     pdf, adf = (spark.read.parquet(f"{store}/{name}") for name in ("points", "areas"))
-    for pairs in (CT.covered_pairs(pdf, adf),):
+    for pairs in (CT.covered_pairs(pdf, adf), enclosing_pairs(adf, "rank")):
         assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
