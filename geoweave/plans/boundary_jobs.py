@@ -81,8 +81,13 @@ def category_rollup(spark: SparkSession, root: str) -> DataFrame:
 
     A place counts once in a group, however many of its areas cover it.
     """
+    checkpoint_dir(spark)
     group = ["country", "region", "admin_level"]
-    pairs = outline_pairs(spark, root, ("exact",), place_cols=("basic_category",), area_cols=tuple(group))
+    # Only what is counted rides along: each place is sent several times.
+    places = place_rows(spark, root).where("lon is not null").select("place_row", "lon", "lat", "basic_category")
+    areas = (area_rows(spark, root).where("polygons is not null")
+             .select("area_row", *group, "polygons", "xmin", "ymin", "xmax", "ymax").checkpoint())
+    pairs = CT.covered_pairs(places, areas, point_cols=("basic_category",), area_cols=tuple(group))
     return pairs.groupBy(*group, "basic_category").agg(F.countDistinct("place_row").alias("place_count"))
 
 

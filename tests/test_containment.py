@@ -118,3 +118,9 @@ def test_outlines_are_never_sent_whole_to_every_task(spark, store):
     pdf, adf = (spark.read.parquet(f"{store}/{name}") for name in ("points", "areas"))
     for pairs in (CT.covered_pairs(pdf, adf), enclosing_pairs(adf, "rank")):
         assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tested_pairs_stay_where_they_met_their_edges(spark):
+    _, pdf, adf = frames(spark)
+    plan = CT.covered_pairs(pdf, adf)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(area_row" in plan and "hashpartitioning(place_row" not in plan
