@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,19 +156,14 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     text = F.col(f"`{text_col}`")
     own = [F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1 << 63)).alias("id"), F.xxhash64(text).alias("mark")]
     document, place = F.struct("id", "mark"), F.struct("id", "mark", "at")
-    occurs = [F.min(place).alias("first"), F.max(document).alias("last")]
     marked = docs.select(*own, text.cast("binary").alias("text"))
     busy = _busy_anchors(marked, sample)
-    busy_firsts = materialize(_anchors_of(marked).where(F.col("anchor").isin(busy)).groupBy("anchor").agg(*occurs))
+    busy_firsts = materialize(_anchors_of(marked).where(F.col("anchor").isin(busy)).groupBy("anchor").agg(F.min(place).alias("known")))
     # Rows of busy anchors are dealt out by document as well, and have their first occurrence from the table above.
-    found = (_anchors_of(marked).join(F.broadcast(busy_firsts.withColumnRenamed("first", "known").drop("last")), "anchor", "left")
-             .withColumn("share", F.when(F.col("known").isNull(), 0).otherwise(F.pmod(F.xxhash64(document), F.lit(SHARES))).cast("int"))
-             .repartition("anchor", "share"))
-    first = found.groupBy("anchor", "share").agg(*occurs, F.first("known").alias("known")) \
-                 .where("known is not null or first.id <> last.id or first.mark <> last.mark") \
-                 .select("anchor", "share", "first")
-    # This join and the grouping above read the same columns, so that Spark deals out the rows once for the two.
-    later = (found.join(first, ["anchor", "share"]).withColumn("first", F.coalesce("known", "first"))
+    found = (_anchors_of(marked).join(F.broadcast(busy_firsts), "anchor", "left")
+             .withColumn("share", F.when(F.col("known").isNull(), 0).otherwise(F.pmod(F.xxhash64(document), F.lit(SHARES))).cast("int")))
+    so_far = Window.partitionBy("anchor", "share").orderBy("id", "mark", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = (found.withColumn("first", F.coalesce("known", F.first(place).over(so_far)))
              .where("id <> first.id or mark <> first.mark")
              .groupBy("id", "mark", F.col("first.id").alias("their_id"), F.col("first.mark").alias("their_mark"))
              .agg(F.collect_list(F.struct("at", F.col("first.at").alias("theirs"))).alias("spots")))
