@@ -163,7 +163,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = (_anchors_of(marked).join(F.broadcast(busy_firsts), "anchor", "left")
              .withColumn("share", F.when(F.col("known").isNull(), 0).otherwise(F.pmod(F.xxhash64(document), F.lit(SHARES))).cast("int")))
     so_far = Window.partitionBy("anchor", "share").orderBy("id", "mark", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = (found.withColumn("first", F.coalesce("known", F.first(place).over(so_far)))
+    first = F.struct(*[F.first(c).over(so_far).alias(c) for c in ("id", "mark", "at")])
+    later = (found.withColumn("first", F.coalesce("known", first))
              .where("id <> first.id or mark <> first.mark")
              .groupBy("id", "mark", F.col("first.id").alias("their_id"), F.col("first.mark").alias("their_mark"))
              .agg(F.collect_list(F.struct("at", F.col("first.at").alias("theirs"))).alias("spots")))
