@@ -136,3 +136,16 @@ def test_outline_accuracy_adds_up(spark, data_dir):
     for r in rows:
         exact, own = members.get((r["id"], "exact"), set()), members.get((r["id"], r["outline"]), set())
         assert (r["exact_count"], r["missed"], r["extra"]) == (len(exact), len(exact - own), len(own - exact))
+
+
+def test_places_in_areas_that_share_an_id_count_once(spark, store):
+    from geoweave.plans import containment_jobs as ct
+    areas = [area(k, wkb_polygon(box(*b)), "county", 6) for k, b in
+             (("twice", (0, 0, 4, 4)), ("twice", (2, 0, 9, 4)), ("once", (0, 0, 9, 4)), ("empty", (20, 20, 21, 21)), (None, (0, 0, 9, 4)))]
+    places = [("p", pt(x, 1), None, None, None, None, None, None, None, None, None, RELEASE) for x in (1, 3, 3, 8, 15)]
+    spark.createDataFrame(places, RAW_PLACE).write.parquet(f"{store}/place_raw.parquet")
+    spark.createDataFrame(areas, RAW_AREA).write.parquet(f"{store}/division_area_raw.parquet")
+    counts = {tuple(r) for r in ct.division_counts_by_outline(spark, store).collect()}
+    assert counts == {(k, o, n) for k, n in (("twice", 4), ("once", 4), ("empty", 0)) for o in bj.O.OUTLINES}
+    accuracy = {tuple(r) for r in bj.outline_accuracy(spark, store).collect()}
+    assert accuracy == {(k, o, n, 0, 0) for k, n in (("twice", 4), ("once", 4), ("empty", 0)) for o in bj.O.OUTLINES[1:]}
