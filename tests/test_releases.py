@@ -130,6 +130,19 @@ def test_resumed_sweep_adds_to_the_same_results(spark, data_dir, store, monkeypa
     assert 1 <= first_run <= 4  # only files of the first write have a header
 
 
+def test_long_sweeps_meet_the_places_a_few_times_only(spark, store, monkeypatch):
+    calls = []
+
+    def totals(spark, root, ids):
+        """Stands for the containment work."""
+        calls.append(ids.count())
+        return ids.select("id", F.lit("exact").alias("outline"), F.lit(0).cast("long").alias("total"))
+
+    monkeypatch.setattr(ct, "case_totals", totals)
+    ct.run_sweep(spark, "", spark.range(2000).select(F.col("id").cast("string")), f"{store}/results")
+    assert sum(calls) == 2000 and 1 < len(calls) <= ct.MOST_GROUPS
+
+
 def test_bounds_of_points_and_areas(spark):
     df = spark.createDataFrame([(pt(1, 2, little=False),), (square(),), (None,)], "g binary")
     assert [tuple(r["b"]) for r in df.select(ij.C.bounds_of(F.col("g")).alias("b")).collect()] == \
