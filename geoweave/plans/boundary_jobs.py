@@ -12,7 +12,7 @@ from geoweave.operators import ingest
 from geoweave.operators import outlines as O
 from geoweave.operators.enclosure import enclosing_pairs
 from geoweave.plans.base import latest_places
-from geoweave.plans.containment_jobs import area_rows, outline_pairs, place_rows
+from geoweave.plans.containment_jobs import area_rows, pairs_to_count, place_rows
 from geoweave.session import checkpoint_dir
 
 SUBTYPES = ("country", "region", "county", "locality", "neighborhood")
@@ -99,12 +99,18 @@ def outline_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """
     areas = area_rows(spark, root)
     approximate = [o for o in O.OUTLINES if o != "exact"]
-    has = {o: F.bool_or(F.col("outline") == o) for o in O.OUTLINES}
-    flags = (outline_pairs(spark, root, O.OUTLINES, areas).withColumnRenamed("division_id", "id")
-             .groupBy("id", "place_row").agg(*[c.alias(o) for o, c in has.items()]))
-    counts = [F.struct(F.lit(o).alias("outline"), F.count_if(F.expr(f"exact and not {o}")).alias("missed"),
-                       F.count_if(F.expr(f"not exact and {o}")).alias("extra")) for o in approximate]
-    counted = flags.groupBy("id").agg(F.count_if("exact").alias("exact_count"), F.array(*counts).alias("by_outline"))
+    shapes, pairs = pairs_to_count(spark, root, O.OUTLINES, areas)
+    source, outline = O.source_of(F.col("area_row"))
+    # Areas that share an id count as one; the others are known by their row.
+    flags = (pairs.groupBy("place_row", F.when(F.col("shared_id").isNull(), source).alias("source"), "shared_id")
+             .agg(*[F.bool_or(outline == k).alias(o) for k, o in enumerate(O.OUTLINES)])
+             .groupBy("source", "shared_id", *O.OUTLINES).agg(F.count("*").alias("n")))
+    names = shapes.where("shared_id is null").select(source.alias("source"), "id").distinct()
+    number = lambda which: F.sum(F.when(F.expr(which), F.col("n")).otherwise(0))
+    counts = [F.struct(F.lit(o).alias("outline"), number(f"exact and not {o}").alias("missed"),
+                       number(f"not exact and {o}").alias("extra")) for o in approximate]
+    counted = (flags.join(names, "source", "left").groupBy(F.coalesce("shared_id", "id").alias("id"))
+               .agg(number("exact").alias("exact_count"), F.array(*counts).alias("by_outline")))
     nothing = F.array(*[F.struct(F.lit(o).alias("outline"), F.lit(0).cast("long").alias("missed"), F.lit(0).cast("long").alias("extra"))
                         for o in approximate])
     return (areas.where(F.col("id").isNotNull()).select("id").distinct().join(counted, "id", "left")

@@ -149,3 +149,18 @@ def test_places_in_areas_that_share_an_id_count_once(spark, store):
     assert counts == {(k, o, n) for k, n in (("twice", 4), ("once", 4), ("empty", 0)) for o in bj.O.OUTLINES}
     accuracy = {tuple(r) for r in bj.outline_accuracy(spark, store).collect()}
     assert accuracy == {(k, o, n, 0, 0) for k, n in (("twice", 4), ("once", 4), ("empty", 0)) for o in bj.O.OUTLINES[1:]}
+
+
+def test_places_are_sought_in_areas_by_position_alone(spark, data_dir, monkeypatch):
+    """Each place is sent once for every size of tile, so ids and names must not go with it."""
+    from geoweave.plans import containment_jobs as ct
+    sent, search = [], bj.CT.covered_pairs
+
+    def seen(points, areas, *args, **more):
+        sent.append([*points.columns, *more.get("point_cols", ())])
+        return search(points, areas, *args, **more)
+
+    monkeypatch.setattr(bj.CT, "covered_pairs", seen)
+    for job in (ct.division_place_counts, ct.places_in_preserved, bj.outline_accuracy):
+        job(spark, f"{data_dir}/sf0.001")
+    assert sent == [["place_row", "lon", "lat"]] * 3
