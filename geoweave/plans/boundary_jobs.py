@@ -47,11 +47,11 @@ def place_division_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     places = place_rows(spark, root).select("place_row", F.col("id").alias("place_id"), "lon", "lat").checkpoint()
     areas = (area_rows(spark, root).where(F.col("polygons").isNotNull() & F.col("subtype").isin(*SUBTYPES))
              .withColumn("choice", F.struct(polygons_area(F.col("polygons")).alias("area"), "division_id")).checkpoint())
-    covered = CT.covered_pairs(places.where("lon is not null"), areas, point_cols=("place_id",), area_cols=("subtype", "choice"))
-    # A row for the place itself keeps places that no area covers.
-    every = covered.select("place_row", "place_id", "subtype", "choice").unionByName(places.select("place_row", "place_id"), allowMissingColumns=True)
+    covered = CT.covered_pairs(places.where("lon is not null"), areas, area_cols=("subtype", "choice"))
+    # A row for the place itself brings its id, and keeps places that no area covers.
+    every = covered.select("place_row", "subtype", "choice").unionByName(places.select("place_row", "place_id"), allowMissingColumns=True)
     smallest = [F.min(F.when(F.col("subtype") == s, F.col("choice")))["division_id"].alias(s) for s in SUBTYPES]
-    return every.groupBy("place_row", "place_id").agg(*smallest).drop("place_row")
+    return every.groupBy("place_row").agg(F.max("place_id").alias("place_id"), *smallest).drop("place_row")
 
 
 def address_mismatches(spark: SparkSession, root: str) -> DataFrame:
