@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import numpy as np
 
@@ -16,6 +17,22 @@ def test_components_of_a_long_chain(spark):
     assert found == {k: 0 for k in range(41)} | {90: 90, 91: 90}
 
 
+def test_rounds_with_few_edges_write_few_files(spark):
+    """With 40 partitions only the first table may have a file for each, however many rounds follow."""
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    edges = spark.createDataFrame([(k, k + 1) for k in range(40)], "src long, dst long")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    kept, before = {k: spark.conf.get(k) for k in settings}, set(folder.rglob("part-*"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert connected_components(edges).where("component = 0").count() == 41
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert len(set(folder.rglob("part-*")) - before) < 80
+
+
 def test_block_decisions_follow_links_and_allow_comes_first(spark):
     page = lambda to: f'<link rel="canonical" href="{to}">'
     rows = [(1, "http://a.org/x", page("http://bad.net/es/1")), (2, "http://bad.net/es/1", None), (3, None, None),
