@@ -5,6 +5,9 @@ a step needs two small softmaxes instead of one over the vocabulary. Training cu
 backpropagation after a window of steps; the state itself runs on through windows, in
 training and in scoring, and starts anew with each document. Token 0 ends a document
 and is what the first word is predicted from.
+
+States and gates lie in memory by column, so that work on single gates runs over
+neighbouring numbers; large tables of chances are made in parts that fit the processor's cache.
 """
 
 from __future__ import annotations
@@ -18,19 +21,14 @@ WORDS = CLASSES * PER_CLASS
 WINDOW, RATE = 32, 0.01
 #: Tokens gathered before they are learned, side by side in at most so many streams of so many windows or more.
 BLOCK, STREAMS, WINDOWS = 1 << 20, 256, 32
-#: States gathered before their words are scored.
-BUFFER = 1 << 16
+#: States gathered before their words are scored, and those whose chances are worked out at a time.
+BUFFER, ROWS = 1 << 16, 1024
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
 def initial(counts: np.ndarray) -> dict[str, np.ndarray]:
     """Parameters that give every word its share of ``counts``."""
     draw = np.random.default_rng(0)
@@ -43,68 +41,78 @@ def initial(counts: np.ndarray) -> dict[str, np.ndarray]:
 
 def step(p: dict, tokens: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next state and the gate values that led to it."""
-    x, u = p["inputs"][tokens], h @ p["state"]
+    x, u = np.asfortranarray(p["inputs"][tokens]), (p["state"].T @ h.T).T
     gates = _sigmoid(x[:, :2 * STATE] + u[:, :2 * STATE])
     z, r = gates[:, :STATE], gates[:, STATE:]
     n = np.tanh(x[:, 2 * STATE:] + r * u[:, 2 * STATE:])
     return n + z * (h - n), z, r, n, u[:, 2 * STATE:]
 
 
+def _chances(weights: np.ndarray, bias: np.ndarray, h: np.ndarray, places: np.ndarray,
+             grads: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Log chance of each state's place in one softmax; with ``grads``, those of weights and bias, as ``word_scores``."""
+    out = np.empty(len(h) if grads is None else h.shape, h.dtype)
+    for low in range(0, len(h), ROWS):
+        part = slice(low, low + ROWS)
+        own = h[part]
+        x = weights.T @ own.T + bias[:, None]
+        x -= x.max(axis=0)
+        at = places[part], np.arange(len(own))
+        if grads is None:
+            found = x[at]
+            out[part] = found - np.log(np.exp(x, out=x).sum(axis=0))
+        else:
+            np.exp(x, out=x)
+            x /= x.sum(axis=0)
+            x[at] -= 1
+            grads[0][:] += (x @ own).T
+            grads[1][:] += x.sum(axis=1)
+            out[part] = x.T @ weights.T
+    return out
+
+
 def word_scores(p: dict, h: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> np.ndarray:
     """Log chance of each target after its state; with ``grads``, those of the negative sum are added and
     the gradient of the states is returned instead."""
-    group, place = np.divmod(targets, PER_CLASS)
-    rows = np.arange(len(h))
-    chance = _log_softmax(h @ p["classes"] + p["class_bias"])
-    found = chance[rows, group]
-    if grads is not None:
-        d = np.exp(chance)
-        d[rows, group] -= 1
-        grads["classes"] += h.T @ d
-        grads["class_bias"] += d.sum(0)
-        back = d @ p["classes"].T
+    group, place = np.divmod(targets.astype(np.int16), np.int16(PER_CLASS))
+    out = _chances(p["classes"], p["class_bias"], h, group, None if grads is None else (grads["classes"], grads["class_bias"]))
     order = np.argsort(group, kind="stable")
     cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
     for c in range(CLASSES):
         own = order[cuts[c]:cuts[c + 1]]
         if len(own):
-            chance = _log_softmax(h[own] @ p["words"][c] + p["word_bias"][c])
-            at = np.arange(len(own)), place[own]
-            found[own] += chance[at]
-            if grads is not None:
-                d = np.exp(chance)
-                d[at] -= 1
-                grads["words"][c] += h[own].T @ d
-                grads["word_bias"][c] += d.sum(0)
-                back[own] += d @ p["words"][c].T
-    return found if grads is None else back
+            within = None if grads is None else (grads["words"][c], grads["word_bias"][c])
+            out[own] += _chances(p["words"][c], p["word_bias"][c], h[own], place[own], within)
+    return out
 
 
 def _window_gradients(p: dict, tokens: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
     """Gradients over one window of all streams, and the state after it."""
     grads = {k: np.zeros_like(v) for k, v in p.items()}
-    steps, states = [], []
-    for t in range(tokens.shape[1] - 1):
+    length = tokens.shape[1] - 1
+    steps, states = [], np.empty((length, *h.shape), h.dtype)
+    for t in range(length):
         goes_on = (tokens[:, t] != 0)[:, None]
         before = h * goes_on
         h, *gates = step(p, tokens[:, t], before)
         steps.append((goes_on, before, *gates))
-        states.append(h)
-    outer = word_scores(p, np.concatenate(states), tokens[:, 1:].T.ravel(), grads).reshape(len(steps), len(h), STATE)
-    later, inputs = np.zeros_like(h), []
-    for t in reversed(range(len(steps))):
+        states[t] = h
+    outer = word_scores(p, states.reshape(-1, STATE), tokens[:, 1:].T.ravel(), grads).reshape(states.shape)
+    later, inputs = np.zeros_like(h), np.empty((length, len(h), 3 * STATE), h.dtype)
+    for t in reversed(range(length)):
         goes_on, before, z, r, n, u = steps[t]
-        d = outer[t] + later
-        dn = d * (1 - z) * (1 - n * n)
-        dz, dr = d * (before - n) * z * (1 - z), dn * u * r * (1 - r)
+        d = np.asfortranarray(outer[t]) + later
+        dn = d * (1 - z)
+        dz, dn = dn * z * (before - n), dn * (1 - n * n)
+        dr = dn * u * r * (1 - r)
         through = np.concatenate([dz, dr, dn * r], axis=1)
         grads["state"] += before.T @ through
-        inputs.append(np.concatenate([dz, dr, dn], axis=1))
-        later = (d * z + through @ p["state"].T) * goes_on
-    read = tokens[:, -2::-1].T.ravel()
+        inputs[t, :, :2 * STATE], inputs[t, :, 2 * STATE:] = through[:, :2 * STATE], dn
+        later = (d * z + (p["state"] @ through.T).T) * goes_on
+    read = tokens[:, :-1].T.ravel().astype(np.int16)
     order = np.argsort(read, kind="stable")
     word, first = np.unique(read[order], return_index=True)
-    grads["inputs"][word] = np.add.reduceat(np.concatenate(inputs)[order], first)
+    grads["inputs"][word] = np.add.reduceat(inputs.reshape(-1, 3 * STATE)[order], first)
     return grads, h
 
 
@@ -121,6 +129,23 @@ def _blocks(documents: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
+def _follow(p: np.ndarray, g: np.ndarray, size: int, mean: np.ndarray, spread: np.ndarray, turn: int) -> None:
+    """One step of ``p`` against the gradient ``g`` of ``size`` tokens, scaled by its running mean and spread, all in place."""
+    g /= size
+    mean *= 0.9
+    mean += 0.1 * g
+    g *= g
+    g *= 0.01
+    spread *= 0.99
+    spread += g
+    np.sqrt(spread, out=g)
+    g /= np.sqrt(1 - 0.99**turn)
+    g += 1e-8
+    np.divide(mean, g, out=g)
+    g *= RATE / (1 - 0.9**turn)
+    p -= g
+
+
 def fitted(p: dict, documents: Iterable[np.ndarray]) -> tuple[dict[str, np.ndarray], int]:
     """The parameters after one pass from ``p`` over documents, token arrays that each end in 0, and their tokens' number."""
     p = {k: v.copy() for k, v in p.items()}
@@ -132,15 +157,12 @@ def fitted(p: dict, documents: Iterable[np.ndarray]) -> tuple[dict[str, np.ndarr
         length = -(-(len(flat) - 1) // count)
         flat = np.pad(flat, (0, count * length + 1 - len(flat)))
         streams = flat[np.arange(count)[:, None] * length + np.arange(length + 1)]
-        h = np.zeros((count, STATE), np.float32)
+        h = np.zeros((count, STATE), np.float32, order="F")
         for low in range(0, length, WINDOW):
             grads, h = _window_gradients(p, streams[:, low:low + WINDOW + 1], h)
             turn += 1
             for k, g in grads.items():
-                g /= count * WINDOW
-                mean[k] = 0.9 * mean[k] + 0.1 * g
-                spread[k] = 0.99 * spread[k] + 0.01 * g * g
-                p[k] -= RATE * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(spread[k] / (1 - 0.99**turn)) + 1e-8)
+                _follow(p[k], g, count * WINDOW, mean[k], spread[k], turn)
     return p, seen
 
 
@@ -148,13 +170,13 @@ def document_scores(p: dict, flat: np.ndarray, starts: np.ndarray, sizes: np.nda
     """Log chance of each document ``flat[start:start + size]``, all read side by side."""
     order = np.argsort(-sizes, kind="stable")
     starts, left = starts[order], sizes[order]
-    total, h = np.zeros(len(sizes)), np.zeros((len(sizes), STATE), np.float32)
+    total, h = np.zeros(len(sizes)), np.zeros((len(sizes), STATE), np.float32, order="F")
     tokens, states, targets, owners, held = np.zeros(len(sizes), np.int64), [], [], [], 0
     alive = np.searchsorted(-left, -np.arange(1, (left[0] if len(left) else 0) + 1), side="right")
     for t, n in enumerate(alive):
         h = step(p, tokens[:n], h[:n])[0]
         tokens = flat[starts[:n] + t]
-        states.append(h)
+        states.append(np.ascontiguousarray(h))
         targets.append(tokens)
         owners.append(n)
         held += n
