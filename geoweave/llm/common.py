@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from geoweave.session import checkpoint_dir
 SPACES = r"\x20\x09-\x0D"
 SPACE_RUN = f"[{SPACES}]+"
 WORD = f"[^{SPACES}]+"
+#: Data that a step in Python unpacks at a time.
+PART_BYTES = 1 << 20
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -19,6 +24,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in slices of about ``PART_BYTES``.
+
+    A batch may hold thousands of long texts. Unpacked all at once, they leave a worker with memory
+    that it keeps for as long as it lives, also while others run beside it.
+    """
+    for batch in batches:
+        rows = max(1, len(batch) * PART_BYTES // max(1, batch.nbytes))
+        for low in range(0, len(batch), rows):
+            yield batch.slice(low, rows)
+
+
 def in_order(df: DataFrame, order: list[Column], place: str) -> DataFrame:
     """``df`` with each row's place, from 1, in a total order.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.llm.common import materialize
+from geoweave.llm.common import in_parts, materialize
 from geoweave.llm.shingles import BLOCK_BYTES, mix, rolling, word_hashes, word_places
 
 #: Words of an anchor, the least that a repeated passage must have to go.
@@ -57,7 +57,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         texts = [t or b"" for t in batch.column("text").to_pylist()]
         ends = np.cumsum([len(t) for t in texts])
         low = 0
@@ -73,7 +73,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of earlier texts around the anchors that later ones repeat."""
-    for batch in batches:
+    for batch in in_parts(batches):
         rows, lows, firsts, lasts, excerpts = [], [], [], [], []
         for row, (text, spots) in enumerate(zip(batch.column("text").to_pylist(), batch.column("spots").to_pylist(), strict=True)):
             raw, spots = text.encode(), np.sort(spots)
@@ -126,7 +126,8 @@ def without_repeats(text: str, matches: list[dict]) -> str:
 
 @F.arrow_udf(T.StringType())
 def _rewritten(text: pa.Array, matches: pa.Array) -> pa.Array:
-    return pa.array([t and without_repeats(t, m) for t, m in zip(text.to_pylist(), matches.to_pylist(), strict=True)], pa.string())
+    parts = in_parts([pa.RecordBatch.from_arrays([text, matches], ["text", "matches"])])
+    return pa.array([t and without_repeats(t, m) for part in parts for t, m in zip(*(c.to_pylist() for c in part.columns), strict=True)], pa.string())
 
 
 def _anchors_of(marked: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.common import materialize
+from geoweave.llm.common import in_parts, materialize
 from geoweave.llm.components import connected_components
 from geoweave.llm.shingles import mix, shingle_sets
 
@@ -54,7 +54,7 @@ def _signature(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seeds = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
+    for batch in in_parts(batches):
         sizes, marks, chunks = [], [], []
         for s in shingle_sets(batch.column("text").to_pylist()):
             sizes.append(len(s))
@@ -93,7 +93,7 @@ def within_reach() -> Column:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         left = batch.column("text_a").to_pylist()
         sets = shingle_sets(batch.column("text_b").to_pylist())
         linked, last, own = [], None, np.zeros(0, np.uint64)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from geoweave.llm.vocabulary import units
 
 #: Characters in a block of texts; a longer text is a block of its own.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 
 
 def blocks(texts: list[str | None]) -> Iterator[slice]:

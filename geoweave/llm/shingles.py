@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 WIDTH = 5
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 

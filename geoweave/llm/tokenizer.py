@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoweave.llm.common import in_parts
 from geoweave.llm.segments import best_matches, blocks, distinct_units
 from geoweave.llm.vocabulary import MARK, Vocabulary
 
@@ -176,7 +177,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_units = encoder(vocabulary)
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column("text").to_pylist()
             for part in blocks(texts):
                 ids = batch.column("id").slice(part.start, part.stop - part.start)
